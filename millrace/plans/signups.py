@@ -31,6 +31,8 @@ from millrace.streaming import signups as stream_jobs
 DEAD_LETTER_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, reason STRING"
 USER_COLUMNS = list(M.USER_COLUMNS)
 ELEMENT_KEEP = ("message_id", "publish_time")
+# log2 of the HLL sketch's bucket count: 14 gives about 0.8% standard error.
+HLL_LG_CONFIG_K = 14
 
 
 def _elements(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,10 +316,16 @@ def new_usernames_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_signups_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct usernames per UTC publish day (HyperLogLog++, 1% target error)."""
+    """Approximate distinct usernames per UTC publish day.
+
+    A DataSketches HLL sketch per day (2^14 buckets, about 0.8% standard
+    error) is built on every task and merged, so no (day, username) pairs
+    are shuffled.  Small days stay in the sketch's exact coupon lists.
+    """
     elements = _named_elements(spark, folder)
+    sketch = F.hll_sketch_agg("login_username", HLL_LG_CONFIG_K)
     return elements.groupBy(utc_date(F.col("publish_time")).alias("day")).agg(
-        F.approx_count_distinct("login_username", 0.01).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_users"),
         F.count(F.lit(1)).alias("elements"),
     )
 
