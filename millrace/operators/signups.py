@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import messages as M
+from millrace.operators.fence import computed_once
 
 USER_COLUMNS = M.USER_COLUMNS
 
@@ -41,11 +42,11 @@ def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFram
         .when(F.col("_elements").isNull(), F.lit("results_not_array"))
         .when(~F.col("_complete"), F.lit("bad_user"))
     )
-    return step.select(
+    return computed_once(step.select(
         *[c for c in messages.columns],
         F.when(reason.isNull(), F.col("_elements")).alias("users"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def user_elements(

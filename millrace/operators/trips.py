@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import trips as T
+from millrace.operators.fence import computed_once
 
 HEADER, BLANK, VALID, INVALID = "header", "blank", "valid", "invalid"
 
@@ -73,13 +74,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(INVALID))
     )
     elapsed = T.elapsed_seconds(F.col("pickup"), F.col("dropoff"))
-    return (
+    labelled = (
         parsed.withColumn("reason", reason)
         .withColumn("kind", kind)
         .withColumn("elapsed_seconds", F.when(F.col("kind") == VALID, elapsed))
         .withColumn("trip_seconds", T.wrapped_seconds(F.col("elapsed_seconds")))
         .drop("fields")
     )
+    return computed_once(labelled)
 
 
 def valid_trips(lines: DataFrame) -> DataFrame:

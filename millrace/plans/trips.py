@@ -137,8 +137,10 @@ def native_tuple_lines(lines: DataFrame) -> DataFrame:
     'total_time': [600.0]})``, numbers written the way Python prints floats.
     """
     cog = ops.cogrouped_day_totals(lines)
+    for c in ("miles", "fare_amount", "total_time"):
+        cog = pytext.with_float_text(cog.withColumn(f"_{c}", F.col(c)[0]), f"_{c}", f"{c}_text")
     def listed(c: str):
-        return F.concat(F.lit("["), pytext.float_text(F.col(c)[0]), F.lit("]"))
+        return F.concat(F.lit("["), F.col(f"{c}_text"), F.lit("]"))
     return cog.select(
         F.concat(
             F.lit("('"), F.col("day"), F.lit("', {'miles': "), listed("miles"),

@@ -18,6 +18,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch input at least one partition per core.
+
+    A small table stored in a few row groups scans as a few tasks, leaving
+    cores idle during row-by-row parsing; it is redistributed round-robin.
+    Inputs that already have enough splits (every large input) pass through
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(table_path(folder, name))
@@ -25,12 +39,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed trip lines (``source_file``, ``line_no``, ``line``)."""
-    return read_table(spark, folder, "trip_lines")
+    return spread(read_table(spark, folder, "trip_lines"))
 
 
 def signup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered signup messages (``message_id``, ``publish_time``, ``payload``)."""
-    return read_table(spark, folder, "signup_messages")
+    return spread(read_table(spark, folder, "signup_messages"))
 
 
 def site_users(spark: SparkSession, folder: str) -> DataFrame:
