@@ -1,23 +1,10 @@
-"""DuckDB statements that state what the jobs in this package return.
-
-Each ``<query>.sql`` file beside this module is a SELECT over the input
-tables registered as views under their own names (``trip_lines``,
-``taxi_zones``, ...).  They are an independent statement of each job's
-result, used by the tests to check the Spark jobs.
-"""
+"""Reference SQL for the jobs in this package, by job name."""
 
 from __future__ import annotations
 
-import os
-
-HERE = os.path.dirname(__file__)
+from millrace.plans.trips_sql import REFERENCE_SQL as TRIP_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SELECT, for every ``.sql`` file in this package."""
-    out = {}
-    for name in sorted(os.listdir(HERE)):
-        if name.endswith(".sql"):
-            with open(os.path.join(HERE, name), encoding="utf-8") as f:
-                out[name[:-4]] = f.read()
-    return out
+    """Job name -> DuckDB SELECT over the input tables registered as views."""
+    return dict(TRIP_SQL)
