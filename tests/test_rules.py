@@ -234,3 +234,38 @@ def test_signup_decode_plan_has_no_exchange_or_python(spark, tmp_path):
     plan = S.decode_users(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _versions_by_python(rows):
+    per = collections.defaultdict(list)
+    for r in rows:
+        per[r[0]].append(r)
+    out = set()
+    for k, rs in per.items():
+        rs.sort(key=lambda r: (r[1], r[2]))
+        starts, prev, first = [], None, True
+        for r in rs:
+            if first or r[3] != prev:
+                starts.append(r)
+            prev, first = r[3], False
+        for i, s in enumerate(starts):
+            end = starts[i + 1][1] if i + 1 < len(starts) else None
+            out.add((k, i + 1, s[3], s[1], end, end is None))
+    return out
+
+
+def test_versions_of_a_hot_key_spread_over_partitions(spark):
+    from millrace.operators.history import change_versions
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    # One key holds most rows; its attribute flips every few rows, NULLs included.
+    for i in range(600):
+        attr = [None, "a", "a", "b"][(i // 7) % 4]
+        rows.append(("hot", base + dt.timedelta(minutes=i // 2), i, attr))
+    for k in range(40):
+        for i in range(k % 5 + 1):
+            rows.append((f"k{k:02d}", base + dt.timedelta(hours=i), i, "x" if i < 2 else "y"))
+    df = spark.createDataFrame(rows, "key STRING, t TIMESTAMP, seq INT, attr STRING")
+    got = {tuple(r) for r in change_versions(df, "key", ["t", "seq"], ["attr"], "t")
+           .select("key", "version", "attr", "valid_from", "valid_to", "is_current").collect()}
+    assert got == _versions_by_python(rows)
