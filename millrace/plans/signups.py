@@ -192,13 +192,14 @@ def users_insert_new_rows(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_rows(rows: DataFrame, name: str) -> None:
     """Append each distinct row of ``rows`` not already in the table (NULL equals NULL).
 
-    EXCEPT compares whole rows NULL-safely and removes repeats; the anti
-    join it plans shuffles on all columns, spreading even a hot username.
-    Running the same load again appends nothing.
+    EXCEPT compares whole rows NULL-safely.  Both sides are made distinct
+    first, which partial aggregation does on every task, so rows repeated
+    many times (repeated appends) never pile up in one task of the anti join
+    that follows.  Running the same load again appends nothing.
     """
     spark = rows.sparkSession
     current = spark.table(name)
-    new_rows = sinks.by_name(rows, current.columns).subtract(current)
+    new_rows = sinks.by_name(rows, current.columns).distinct().subtract(current.distinct())
     # Materialise before appending: the new rows are computed from the target.
     new_rows = new_rows.checkpoint()
     sinks.append_to_table(new_rows, name)
