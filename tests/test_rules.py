@@ -14,7 +14,7 @@ from millrace.operators import signups as S
 from millrace.operators import trips as ops
 from millrace.operators.joins import cogroup_by_key, first_of_each
 from millrace.session import table_name
-from tests import reference as ref
+from tests import plain_rules as ref
 
 HEADER = "c0,pickup,dropoff,c3,distance,c5,c6,c7,c8,c9,fare,note"
 GOLDEN_LINES = [

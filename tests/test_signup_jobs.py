@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from millrace.plans import signups as jobs
-from tests import reference as ref
+from tests import plain_rules as ref
 from tests.compare import as_dicts, assert_keyed_equal, assert_multiset_equal
 
 U = ref.USER_COLUMNS

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from millrace.plans import trips as jobs
-from tests import reference as ref
+from tests import plain_rules as ref
 from tests.compare import as_dicts, assert_keyed_equal, assert_multiset_equal
 
 
