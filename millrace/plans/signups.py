@@ -234,7 +234,7 @@ def users_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
         sources.stream_signup_messages(spark, folder), name,
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     ))
-    return spark.table(name)
+    return stream_jobs.read_latest_users(spark, name)
 
 
 def users_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

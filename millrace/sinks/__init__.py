@@ -179,3 +179,52 @@ def upsert_table(rows: DataFrame, name: str, keys: list[str], root: str) -> None
         cond = c if cond is None else cond & c
     kept = current.join(incoming, cond, "left_anti")
     replace_table(kept.unionByName(by_name(rows, current.columns)), name, root)
+
+
+BUCKET = "key_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int):
+    """Bucket number of a row's key: a hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def create_bucketed_table_if_missing(spark: SparkSession, name: str, schema: str | StructType,
+                                     location: str) -> None:
+    """Create a table partitioned by ``key_bucket`` for :func:`upsert_buckets`."""
+    declared = _schema(spark, schema)
+    with_bucket = StructType(declared.fields + StructType.fromDDL(f"{BUCKET} INT").fields)
+    create_table_if_missing(spark, name, with_bucket, location, partition_by=(BUCKET,))
+
+
+def upsert_buckets(rows: DataFrame, name: str, keys: list[str], buckets: int) -> None:
+    """Merge ``rows`` into a key-bucketed table, rewriting only touched buckets.
+
+    Rows of the table whose key appears in ``rows`` are replaced, other rows
+    are kept.  Only the buckets the incoming keys hash to are read (the
+    semi join prunes partitions) and rewritten (dynamic partition
+    overwrite), so a small micro-batch against a large table costs the size
+    of its buckets, not of the table.  The merged buckets are first written
+    to the reliable checkpoint folder, which cuts their lineage from the
+    table being overwritten.
+    """
+    spark = rows.sparkSession
+    table = spark.table(name)
+    columns = [c for c in table.columns if c != BUCKET]
+    incoming = by_name(rows, columns).withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = incoming.select(BUCKET).distinct()
+    current = table.join(touched, BUCKET, "left_semi")
+    new_keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(new_keys[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    merged = current.join(new_keys, cond, "left_anti").unionByName(incoming).select(*table.columns)
+    staged = merged.checkpoint()
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    prior = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        staged.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, prior)

@@ -31,6 +31,7 @@ USERS_FOLDER_COLUMNS = [c.split()[0] for c in USERS_FOLDER_SCHEMA.split(", ")]
 DEAD_LETTER_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, reason STRING"
 ARCHIVE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, publish_date DATE"
 LATEST_SCHEMA = M.USERS_SCHEMA + ", last_seen TIMESTAMP, signups BIGINT"
+LATEST_COLUMNS = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
 HOURLY_SCHEMA = "window_start TIMESTAMP, country STRING, users BIGINT, messages BIGINT"
 
 
@@ -170,7 +171,7 @@ def ingest_with_dead_letters(stream: DataFrame, users_table: str, dead_letter_ta
 
 
 def latest_users(stream: DataFrame, table: str, root: str, checkpoint: str,
-                 trigger: dict[str, Any] = AVAILABLE_NOW) -> StreamingQuery:
+                 trigger: dict[str, Any] = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
     """Keep a one-row-per-username users table current from the stream.
 
     Redeliveries are dropped by message id in the state store, each
@@ -178,16 +179,18 @@ def latest_users(stream: DataFrame, table: str, root: str, checkpoint: str,
     aggregation holds, per username, the count of messages and the newest
     element by (publish_time, message_id, position).  A message arriving
     late cannot displace a newer one, because the newest is a maximum, not
-    the last seen.  Each micro-batch upserts the changed usernames.
+    the last seen.  The table is partitioned into ``buckets`` by a hash of
+    the username, and each micro-batch rewrites only the buckets of the
+    usernames it changed.  Read it through :func:`read_latest_users`.
     """
     spark = stream.sparkSession
-    sinks.create_table_if_missing(spark, table, LATEST_SCHEMA, f"{root}/initial")
+    sinks.create_bucketed_table_if_missing(spark, table, LATEST_SCHEMA, root)
     unique = stream.dropDuplicates(["message_id"])
     elements = S.user_elements(unique, keep=("message_id", "publish_time"), last_per_username=True)
     latest = S.latest_per_username(elements, deduplicated=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_table(batch, table, ["login_username"], root)
+        sinks.upsert_buckets(batch, table, ["login_username"], buckets)
 
     return (
         latest.writeStream.outputMode("update")
@@ -198,6 +201,11 @@ def latest_users(stream: DataFrame, table: str, root: str, checkpoint: str,
     )
 
 
+def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
+    """The current users table kept by :func:`latest_users`, without its bucket column."""
+    return spark.table(table).select(*LATEST_COLUMNS)
+
+
 def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint: str,
                           trigger: dict[str, Any] = AVAILABLE_NOW) -> StreamingQuery:
     """Users and distinct messages per country in UTC-hour publish windows.

@@ -79,7 +79,7 @@ def test_latest_users_keeps_the_newer_row_when_an_older_one_arrives_late(spark):
     streams.latest_users(ch.stream(), name, ch.place("t"), ch.place("ck")).awaitTermination()
     ch.publish([message(9, 0, user("a", country="Old")), message(10, 60, user("a", country="New"))])
     streams.latest_users(ch.stream(), name, ch.place("t"), ch.place("ck")).awaitTermination()
-    rows = {r.login_username: r for r in spark.table(name).collect()}
+    rows = {r.login_username: r for r in streams.read_latest_users(spark, name).collect()}
     assert rows["a"].country == "New" and rows["a"].signups == 2
     assert rows["a"].last_seen == T0 + dt.timedelta(minutes=60)
     assert rows["b"].signups == 1 and len(rows) == 2
