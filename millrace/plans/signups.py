@@ -350,3 +350,15 @@ def top_signup_accounts(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     )
     order = [F.col("messages").desc(), F.col("login_username").asc()]
     return ranked(per_user, order, k).select("rank", "login_username", "messages")
+
+
+def signup_reject_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC publish day and reason: how many delivered messages were invalid.
+
+    An ingestion-quality report over the same validation the stream applies;
+    redeliveries of an invalid message count again, as each was delivered.
+    """
+    rejected = S.rejected_messages(sources.signup_messages(spark, folder))
+    return rejected.groupBy(utc_date(F.col("publish_time")).alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )

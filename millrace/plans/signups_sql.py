@@ -202,7 +202,13 @@ FROM starts
 WINDOW w AS (PARTITION BY login_username ORDER BY publish_time, message_id, position)
 """
 
+REJECT_REASONS_PER_DAY = ALL_DELIVERED + """
+SELECT CAST(timezone('UTC', publish_time) AS DATE) AS day, reason, count(*) AS messages
+FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "signup_reject_reasons_daily": REJECT_REASONS_PER_DAY,
     "signup_ingest": USERS_ROWS,
     "signup_backfill": USERS_ROWS,
     "signup_stream_restart": USERS_ROWS,

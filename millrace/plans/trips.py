@@ -387,3 +387,13 @@ def trip_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     ).awaitTermination()
     return spark.table(name)
+
+
+def trip_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and reject reason: how many data lines were set aside.
+
+    A landing-quality report: a file whose share of 'short' or 'bad_pickup'
+    lines jumps points at a changed or broken export upstream.
+    """
+    rejects = ops.rejected_lines(sources.trip_lines(spark, folder))
+    return rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -201,7 +201,12 @@ SELECT count(*) AS n, regr_intercept(fare, distance) AS intercept, regr_slope(fa
 FROM january WHERE distance > 0 AND distance <= 100 AND fare > 0
 """
 
+REJECT_REASONS_PER_FILE = CLASSIFIED_LINES + """
+SELECT source_file, reason, count(*) AS lines FROM lines WHERE kind IN ('blank', 'invalid') GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "trip_reject_reasons": REJECT_REASONS_PER_FILE,
     "daily_trip_table": JANUARY_DAY_TOTALS,
     "daily_trip_table_for_month": FEBRUARY_DAY_TOTALS,
     "daily_trip_table_elapsed": JANUARY_DAY_TOTALS_ELAPSED,

@@ -14,6 +14,7 @@ KEYS = {
     "username_repeat_report": ["login_username"], "top_signup_accounts": ["rank"],
     "new_usernames_daily": ["day"], "users_null_profile": ["column"],
     "signup_counts_hourly_stream": ["window_start", "country"], "users_history_scd2": ["login_username", "version"],
+    "signup_reject_reasons_daily": ["day", "reason"],
 }
 # Jobs whose result only exists as a scenario outside the library.
 SCENARIO = {"signup_stream_restart"}
