@@ -269,3 +269,20 @@ def test_versions_of_a_hot_key_spread_over_partitions(spark):
     got = {tuple(r) for r in change_versions(df, "key", ["t", "seq"], ["attr"], "t")
            .select("key", "version", "attr", "valid_from", "valid_to", "is_current").collect()}
     assert got == _versions_by_python(rows)
+
+
+def test_delimited_scan_skips_each_header_and_ignores_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="delimited-")
+    files = {
+        "a.csv": [HEADER, '1,2023-01-01 00:10:00,x,,1.5,"N, held",,,,,10.0,extra,more'],
+        "b.csv": [HEADER, "2,2023-01-02 00:10:00", ""],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = sorted(tuple(r) for r in sources.delimited_scan(spark, folder, n_fields=12).collect()
+                  if any(v is not None for v in r))
+    assert rows == sorted([
+        ("1", "2023-01-01 00:10:00", "x", None, "1.5", '"N', ' held"', None, None, None, None, "10.0"),
+        ("2", "2023-01-02 00:10:00", None, None, None, None, None, None, None, None, None, None),
+    ])
