@@ -66,7 +66,8 @@ def user_elements(
     inside each message's own array, so it needs no shuffle and works on
     streams as well.
     """
-    return users_of_classified(classify_messages(messages, payload), keep, last_per_username)
+    needed = messages.select(*keep, payload)
+    return users_of_classified(classify_messages(needed, payload), keep, last_per_username)
 
 
 def users_of_classified(

@@ -84,6 +84,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return computed_once(labelled)
 
 
+def lines_only(lines: DataFrame) -> DataFrame:
+    """Just ``line_no`` and ``line``: what per-day rollups need from the landed lines.
+
+    Selecting them before classification keeps every other column out of the
+    scan, since the parse fence carries all columns it is given.
+    """
+    return lines.select("line_no", "line")
+
+
 def valid_trips(lines: DataFrame) -> DataFrame:
     """Typed trips from the valid data lines; repeated lines stay repeated."""
     return classify_lines(lines).where(F.col("kind") == VALID)
@@ -140,7 +149,7 @@ def daily_trip_totals(lines: DataFrame, month: str | None = "01") -> DataFrame:
 
     ``month=None`` keeps every day.
     """
-    trips = valid_trips(lines)
+    trips = valid_trips(lines_only(lines))
     if month is not None:
         trips = trips.where(in_month(month))
     return day_totals(trips)
@@ -153,7 +162,7 @@ def cogrouped_day_totals(lines: DataFrame) -> DataFrame:
     key has exactly one sum per measure, so one aggregation gives the same
     rows as three sums followed by a co-group, with one scan and one shuffle.
     """
-    return day_totals(valid_trips(lines)).select(
+    return day_totals(valid_trips(lines_only(lines))).select(
         "day",
         F.array("miles").alias("miles"),
         F.array("fare_amount").alias("fare_amount"),

@@ -104,7 +104,7 @@ def month_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_sum(spark: SparkSession, folder: str, measure: str, out: str) -> DataFrame:
-    trips = ops.valid_trips(sources.trip_lines(spark, folder))
+    trips = ops.valid_trips(ops.lines_only(sources.trip_lines(spark, folder)))
     return trips.groupBy("day").agg(F.sum(measure).cast("double").alias(out))
 
 

@@ -35,7 +35,11 @@ class InvalidTripLine(ValueError):
 
 
 def _january(lines: DataFrame) -> DataFrame:
-    return ops.valid_trips(lines).where(ops.in_month("01"))
+    return ops.valid_trips(ops.lines_only(lines)).where(ops.in_month("01"))
+
+
+def _all_days(lines: DataFrame) -> DataFrame:
+    return ops.valid_trips(ops.lines_only(lines))
 
 
 def set_aside_rejects(lines: DataFrame, name: str, location: str) -> None:
@@ -208,7 +212,7 @@ def daily_trip_table_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips rolled up to the pickup month text ('2023-01')."""
-    trips = ops.valid_trips(sources.trip_lines(spark, folder))
+    trips = _all_days(sources.trip_lines(spark, folder))
     return trips.groupBy(T.month_key(F.col("day")).alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_distinct("day").alias("days"),
@@ -235,7 +239,7 @@ def zone_daily_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     The zone lookup is joined after the aggregation, so it meets one row per
     (day, zone) instead of one per trip.
     """
-    trips = ops.valid_trips(sources.trip_lines(spark, folder))
+    trips = _all_days(sources.trip_lines(spark, folder))
     totals = trips.groupBy("day", "pickup_zone").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("distance").alias("miles"),
@@ -319,7 +323,7 @@ def trip_zone_pair_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 def top_fare_days(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` pickup days with the highest summed fare over all valid lines."""
-    totals = ops.day_totals(ops.valid_trips(sources.trip_lines(spark, folder)))
+    totals = ops.day_totals(_all_days(sources.trip_lines(spark, folder)))
     order = [F.col("fare_amount").desc(), F.col("day").asc()]
     return ops.ranked(totals, order, k).select("rank", "day", "fare_amount")
 
@@ -349,7 +353,7 @@ def trip_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_time_anomalies_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: trips with negative, zero or over-a-day elapsed time, and the seconds wrapping hides."""
-    trips = ops.valid_trips(sources.trip_lines(spark, folder))
+    trips = _all_days(sources.trip_lines(spark, folder))
     e = F.col("elapsed_seconds")
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

@@ -17,7 +17,7 @@ RUNNING_TOTALS_SCHEMA = "day STRING, trips BIGINT, miles DOUBLE, fare_amount DOU
 
 def running_day_totals(lines: DataFrame) -> DataFrame:
     """Per-day trips, miles, fare and wrapped seconds over a stream of landed lines."""
-    return ops.valid_trips(lines).groupBy("day").agg(
+    return ops.valid_trips(ops.lines_only(lines)).groupBy("day").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("distance").alias("miles"),
         F.sum("fare").alias("fare_amount"),
