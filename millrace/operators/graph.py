@@ -29,6 +29,7 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
     # Materialised once: every round reads the links twice.
     links = links.select("node", "via").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
+    moved = 1
     for _ in range(max_rounds):
         via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
         offered = links.join(via_label, "via").groupBy("node").agg(F.min("via_label").alias("offer"))
@@ -42,5 +43,7 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
         labels = updated.select("node", "label")
         if moved == 0:
             break
+    if moved:
+        raise RuntimeError(f"labels still moving after {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
