@@ -26,6 +26,7 @@ SECONDS_PER_DAY = 86400
 # 'Y-M-D h:m:s': four-digit year, one or two digits for the other parts,
 # exactly one space and whole seconds.
 WALL_CLOCK_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+WALL_CLOCK_FORMAT = "yyyy-M-d H:m:s"
 # A decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -46,24 +47,32 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position)
 
 
-def wall_clock(text: Column) -> Column:
-    """Parse 'Y-M-D h:m:s' into TIMESTAMP_NTZ; NULL unless it is a real time.
+def wall_clock_instant(text: Column) -> Column:
+    """Read 'Y-M-D h:m:s' as that wall-clock time in UTC; NULL unless it is a real time.
 
     Zero padding is optional ('2023-1-5 7:04:03' parses).  Impossible dates
     (February 30th), hour 24, minute or second 60, year 0, an ISO 'T'
-    separator and fractional seconds all give NULL.
+    separator and fractional seconds all give NULL.  Reading the text with an
+    explicit '+0000' offset keeps the session time zone out: UTC has no
+    daylight-saving gaps, so every real wall-clock time maps to exactly one
+    instant and differences between two of them are plain clock arithmetic.
     """
-    parts = F.split(text, "[- :]")
-    year, month, day, hour, minute, second = (F.get(parts, i).cast("int") for i in range(6))
+    shaped = text.rlike(WALL_CLOCK_PATTERN) & (text.substr(1, 4) != "0000")
     return F.when(
-        text.rlike(WALL_CLOCK_PATTERN),
-        F.when(
-            (year >= 1) & (second < 60),
-            F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-        ),
+        shaped, F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(WALL_CLOCK_FORMAT + " Z"))
     )
 
 
+def wall_clock_from(text: Column, instant: Column) -> Column:
+    """The TIMESTAMP_NTZ of a text already read by :func:`wall_clock_instant`."""
+    return F.when(instant.isNotNull(), F.to_timestamp_ntz(text, F.lit(WALL_CLOCK_FORMAT)))
+
+
+def wall_clock(text: Column) -> Column:
+    """Parse 'Y-M-D h:m:s' into TIMESTAMP_NTZ; NULL unless it is a real time."""
+    return wall_clock_from(text, wall_clock_instant(text))
+
+
 def decimal_number(text: Column) -> Column:
     """Text trimmed of spaces as a finite DOUBLE; NULL when it is not one."""
     trimmed = F.trim(text)
@@ -86,9 +95,10 @@ def month_key(day: Column) -> Column:
     return F.substring_index(day, "-", 2)
 
 
-def elapsed_seconds(pickup: Column, dropoff: Column) -> Column:
-    """Wall-clock seconds from pickup to dropoff (negative when dropoff is earlier)."""
-    return (dropoff - pickup).cast("bigint")
+def elapsed_seconds(pickup_instant: Column, dropoff_instant: Column) -> Column:
+    """Wall-clock seconds from pickup to dropoff (negative when dropoff is earlier),
+    from the instants of :func:`wall_clock_instant`."""
+    return F.unix_seconds(dropoff_instant) - F.unix_seconds(pickup_instant)
 
 
 def wrapped_seconds(elapsed: Column) -> Column:

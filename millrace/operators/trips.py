@@ -47,11 +47,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = T.strip_one_cr(F.col("line"))
     parsed = lines.withColumn("text", text).withColumn("fields", T.split_fields(F.col("text")))
     f = F.col("fields")
+    parsed = parsed.select(
+        "*",
+        T.wall_clock_instant(T.field(f, T.PICKUP_FIELD)).alias("_pickup_at"),
+        T.wall_clock_instant(T.field(f, T.DROPOFF_FIELD)).alias("_dropoff_at"),
+    )
     parsed = parsed.select(
         "*",
         F.size(f).alias("n_fields"),
-        T.wall_clock(T.field(f, T.PICKUP_FIELD)).alias("pickup"),
-        T.wall_clock(T.field(f, T.DROPOFF_FIELD)).alias("dropoff"),
+        T.wall_clock_from(T.field(f, T.PICKUP_FIELD), F.col("_pickup_at")).alias("pickup"),
+        T.wall_clock_from(T.field(f, T.DROPOFF_FIELD), F.col("_dropoff_at")).alias("dropoff"),
         T.decimal_number(T.field(f, T.DISTANCE_FIELD)).alias("distance"),
         T.decimal_number(T.field(f, T.FARE_FIELD)).alias("fare"),
         T.day_key(T.field(f, T.PICKUP_FIELD)).alias("day"),
@@ -73,13 +78,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("reason") == "blank", F.lit(BLANK))
         .otherwise(F.lit(INVALID))
     )
-    elapsed = T.elapsed_seconds(F.col("pickup"), F.col("dropoff"))
+    elapsed = T.elapsed_seconds(F.col("_pickup_at"), F.col("_dropoff_at"))
     labelled = (
         parsed.withColumn("reason", reason)
         .withColumn("kind", kind)
         .withColumn("elapsed_seconds", F.when(F.col("kind") == VALID, elapsed))
         .withColumn("trip_seconds", T.wrapped_seconds(F.col("elapsed_seconds")))
-        .drop("fields")
+        .drop("fields", "_pickup_at", "_dropoff_at")
     )
     return computed_once(labelled)
 

@@ -183,10 +183,10 @@ def trip_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     trips = ops.trip_table(lines)
     sinks.create_table_if_missing(spark, name, ops.TRIP_TABLE_SCHEMA, os.path.join(run, "trips"),
                                   partition_by=("day",))
-    # Range partitions on (day, file, line) keep each day's rows in few files,
-    # while a day holding a large share of all trips is cut over as many
-    # tasks as its size needs instead of landing in one.
-    sinks.append_to_table(trips.repartitionByRange("day", "source_file", "line_no"), name)
+    # Rebalancing on day keeps each day's rows in few files; adaptive execution
+    # splits a day holding a large share of all trips over several tasks and
+    # merges small days, from the real partition sizes, without a sampling pass.
+    sinks.append_to_table(trips.hint("rebalance", "day"), name)
     return spark.table(name).select(*[c.split()[0] for c in ops.TRIP_TABLE_SCHEMA.split(", ")])
 
 
