@@ -28,7 +28,6 @@ from millrace.operators.trips import ranked
 from millrace.session import run_folder, table_name
 from millrace.streaming import signups as stream_jobs
 
-DEAD_LETTER_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, reason STRING"
 USER_COLUMNS = list(M.USER_COLUMNS)
 ELEMENT_KEEP = ("message_id", "publish_time")
 # log2 of the HLL sketch's bucket count: 14 gives about 0.8% standard error.

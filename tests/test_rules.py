@@ -286,3 +286,29 @@ def test_delimited_scan_skips_each_header_and_ignores_quotes(spark):
         ("1", "2023-01-01 00:10:00", "x", None, "1.5", '"N', ' held"', None, None, None, None, "10.0"),
         ("2", "2023-01-02 00:10:00", None, None, None, None, None, None, None, None, None, None),
     ])
+
+
+def test_upsert_replaces_matching_keys_and_is_idempotent(spark, tmp_path):
+    schema = "day STRING, miles DOUBLE"
+    name = table_name("days")
+    sinks.append_creating(spark.createDataFrame([("d1", 0.0), ("d2", 0.0), (None, 5.0)], schema), name, schema,
+                          str(tmp_path / "seed"))
+    rows = spark.createDataFrame([("d2", 2.0), ("d3", 3.0), (None, 7.0)], schema)
+    states = []
+    for _ in range(2):
+        sinks.upsert_table(rows, name, ["day"], str(tmp_path / "versions"))
+        states.append(sorted((r.day or "", r.miles) for r in spark.table(name).collect()))
+    assert states[0] == states[1] == [("", 7.0), ("d1", 0.0), ("d2", 2.0), ("d3", 3.0)]
+
+
+def test_bucketed_upsert_keeps_untouched_buckets(spark, tmp_path):
+    schema = "k STRING, v BIGINT"
+    name = table_name("kv")
+    sinks.create_bucketed_table_if_missing(spark, name, schema, str(tmp_path / "t"))
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(50)], schema)
+    sinks.upsert_buckets(first, name, ["k"], 8)
+    second = spark.createDataFrame([("k3", 300), ("new", 1)], schema)
+    for _ in range(2):
+        sinks.upsert_buckets(second, name, ["k"], 8)
+    got = {r.k: r.v for r in spark.table(name).collect()}
+    assert len(got) == 51 and got["k3"] == 300 and got["new"] == 1 and got["k4"] == 4
