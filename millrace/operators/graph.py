@@ -17,8 +17,9 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
 
     Each round moves labels node -> via -> node with two grouped minimums, so
     a ``via`` value shared by a very large share of all nodes is reduced on
-    every task before its shuffle.  Rounds repeat until no label changes
-    (one round per step of the longest shortest path).  Labels are
+    every task before its shuffle, then lets every node take its label's
+    label (pointer jumping), which halves long chains each round.  Rounds
+    repeat until no label changes.  Labels are
     checkpointed to the session's reliable checkpoint folder every round
     (one row per node), which bounds lineage and survives lost executors.
 
@@ -33,11 +34,20 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
     for _ in range(max_rounds):
         via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
         offered = links.join(via_label, "via").groupBy("node").agg(F.min("via_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
+        offered_labels = labels.join(offered, "node", "left").select(
             "node",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
         )
+        # Pointer jumping: every label is itself a node of the same component,
+        # so a node may take its label's label too.  Long chains then shrink
+        # by half each round instead of by one link.
+        parents = offered_labels.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
+        updated = offered_labels.join(parents, F.col("label") == F.col("_parent"), "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+            "_old",
+        ).select("node", "label", (F.col("label") < F.col("_old")).alias("_moved"))
         updated = updated.checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("node", "label")

@@ -312,3 +312,17 @@ def test_bucketed_upsert_keeps_untouched_buckets(spark, tmp_path):
         sinks.upsert_buckets(second, name, ["k"], 8)
     got = {r.k: r.v for r in spark.table(name).collect()}
     assert len(got) == 51 and got["k3"] == 300 and got["new"] == 1 and got["k4"] == 4
+
+
+def test_components_of_a_long_chain(spark):
+    from millrace.operators.graph import linked_components
+    # A chain u000 - e0 - u001 - e1 - ... plus a separate pair and a lone node.
+    n = 60
+    links = [(f"u{i:03d}", f"e{i}") for i in range(n)] + [(f"u{i + 1:03d}", f"e{i}") for i in range(n)]
+    links += [("x1", "shared"), ("x2", "shared")]
+    nodes = {a for a, _ in links} | {"lonely"}
+    got = {r.node: (r.component, r.size) for r in linked_components(
+        spark.createDataFrame([(x,) for x in nodes], "node STRING"),
+        spark.createDataFrame(links, "node STRING, via STRING")).collect()}
+    want = ref.components(nodes, links)
+    assert got == want
