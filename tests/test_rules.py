@@ -326,3 +326,22 @@ def test_components_of_a_long_chain(spark):
         spark.createDataFrame(links, "node STRING, via STRING")).collect()}
     want = ref.components(nodes, links)
     assert got == want
+
+
+def test_landed_file_line_numbers_span_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="landed-split-")
+    texts = {
+        "big.csv": [HEADER] + [f"{i},2023-01-01 00:10:00,2023-01-01 00:20:00,,{i},,,,,,1.0" for i in range(2000)],
+        "small.csv": [HEADER, "x"],
+    }
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    df = sources.read_landed_files(session, folder)
+    got = collections.Counter((os.path.basename(r.source_file), r.line_no, r.line) for r in df.collect())
+    want = collections.Counter((n, i + 1, t) for n, ls in texts.items() for i, t in enumerate(ls))
+    assert got == want
+    assert session.read.option("lineSep", "\n").text(folder).rdd.getNumPartitions() > 10
