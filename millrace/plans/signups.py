@@ -255,7 +255,7 @@ def signup_counts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
         sources.stream_signup_messages(spark, folder), name,
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     ))
-    return spark.table(name)
+    return stream_jobs.read_hourly_counts(spark, name)
 
 
 def cogroup_signups_with_users(spark: SparkSession, folder: str) -> DataFrame:

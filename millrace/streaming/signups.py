@@ -207,18 +207,20 @@ def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint: str,
-                          trigger: dict[str, Any] = AVAILABLE_NOW) -> StreamingQuery:
+                          trigger: dict[str, Any] = AVAILABLE_NOW, buckets: int = 16) -> StreamingQuery:
     """Users and distinct messages per country in UTC-hour publish windows.
 
     Every element counts (redeliveries too) toward ``users``; ``messages``
     counts each message id once per window and country, through a
     deduplicated branch of the same stream.  Both branches meet in one
     streaming aggregation without a watermark, so a message however late
-    still lands in its window.  Each micro-batch upserts the windows it
-    changed.
+    still lands in its window.  The table is partitioned into ``buckets`` by
+    a hash of (window, country), and each micro-batch rewrites only the
+    buckets of the windows it changed.  Read it through
+    :func:`read_hourly_counts`.
     """
     spark = stream.sparkSession
-    sinks.create_table_if_missing(spark, table, HOURLY_SCHEMA, f"{root}/initial")
+    sinks.create_bucketed_table_if_missing(spark, table, HOURLY_SCHEMA, root)
     window_start = F.window("publish_time", "1 hour").start
     elements = S.user_elements(stream, keep=("message_id", "publish_time"))
     per_element = elements.select(
@@ -235,7 +237,7 @@ def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint:
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_table(batch, table, ["window_start", "country"], root)
+        sinks.upsert_buckets(batch, table, ["window_start", "country"], buckets)
 
     return (
         counts.writeStream.outputMode("update")
@@ -244,3 +246,8 @@ def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint:
         .trigger(**trigger)
         .start()
     )
+
+
+def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly counts kept by :func:`hourly_country_counts`, without the bucket column."""
+    return spark.table(table).select(*[c.split()[0] for c in HOURLY_SCHEMA.split(", ")])

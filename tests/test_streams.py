@@ -91,7 +91,7 @@ def test_hourly_counts_take_late_messages_and_count_ids_once(spark):
     streams.hourly_country_counts(ch.stream(), name, ch.place("t"), ch.place("ck")).awaitTermination()
     ch.publish([message(3, 5, user("d", country="Chile")), message(1, 0, user("a"), user("b"))])
     streams.hourly_country_counts(ch.stream(), name, ch.place("t"), ch.place("ck")).awaitTermination()
-    got = {(r.window_start, r.country): (r.users, r.messages) for r in spark.table(name).collect()}
+    got = {(r.window_start, r.country): (r.users, r.messages) for r in streams.read_hourly_counts(spark, name).collect()}
     assert got == {
         (T0, "Norway"): (4, 1),
         (T0, "Chile"): (1, 1),
