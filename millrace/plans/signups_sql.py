@@ -207,7 +207,44 @@ SELECT CAST(timezone('UTC', publish_time) AS DATE) AS day, reason, count(*) AS m
 FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 
+JSON_PATH_TYPES = ALL_DELIVERED + """,
+nodes AS (
+  SELECT t.fullkey, t.type
+  FROM positions p, json_tree(json_extract(p.doc, '$.results[' || p.position || ']')) t
+  WHERE t.fullkey <> '$' AND NOT contains(t.fullkey, '[')
+)
+SELECT substr(fullkey, 3) AS path,
+       CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type = 'BOOLEAN' THEN 'boolean'
+            WHEN type = 'NULL' THEN 'null' WHEN type = 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS elements
+FROM nodes WHERE type <> 'OBJECT' GROUP BY 1, 2
+"""
+
+EMAIL_CLUSTERS = ALL_DELIVERED.replace("WITH texts AS", "WITH RECURSIVE texts AS", 1) + r""",
+user_rows AS (
+  SELECT login_username AS u, email FROM elements
+  UNION ALL SELECT login_username, email FROM site_users
+),
+nodes AS (SELECT DISTINCT u FROM user_rows WHERE u IS NOT NULL),
+links AS (
+  SELECT DISTINCT u, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e FROM user_rows
+  WHERE u IS NOT NULL AND email IS NOT NULL AND regexp_replace(email, '^\s+|\s+$', '', 'g') <> ''
+),
+pairs AS (SELECT DISTINCT a.u AS a, b.u AS b FROM links a JOIN links b USING (e)),
+reach(a, b) AS (
+  SELECT a, b FROM pairs
+  UNION
+  SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a
+)
+SELECT n.u AS login_username, coalesce(min(r.b), n.u) AS cluster_id,
+       greatest(count(DISTINCT r.b), 1) AS cluster_size
+FROM nodes n LEFT JOIN reach r ON r.a = n.u
+GROUP BY n.u
+"""
+
 REFERENCE_SQL = {
+    "payload_schema_profile": JSON_PATH_TYPES,
+    "user_identity_clusters": EMAIL_CLUSTERS,
     "signup_reject_reasons_daily": REJECT_REASONS_PER_DAY,
     "signup_ingest": USERS_ROWS,
     "signup_backfill": USERS_ROWS,
