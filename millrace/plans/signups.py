@@ -25,7 +25,7 @@ from millrace.operators.history import change_versions
 from millrace.operators.joins import cogroup_by_key
 from millrace.operators.profile import column_profile, json_paths
 from millrace.operators.trips import ranked
-from millrace.session import run_folder, table_name
+from millrace.session import checkpoint_root, run_folder, table_name
 from millrace.streaming import signups as stream_jobs
 
 USER_COLUMNS = list(M.USER_COLUMNS)
@@ -200,6 +200,7 @@ def insert_new_rows(rows: DataFrame, name: str) -> None:
     current = spark.table(name)
     new_rows = sinks.by_name(rows, current.columns).distinct().subtract(current.distinct())
     # Materialise before appending: the new rows are computed from the target.
+    checkpoint_root(spark)
     new_rows = new_rows.checkpoint()
     sinks.append_to_table(new_rows, name)
 
