@@ -248,7 +248,8 @@ REFERENCE_SQL = {
     "signup_reject_reasons_daily": REJECT_REASONS_PER_DAY,
     "signup_ingest": USERS_ROWS,
     "signup_backfill": USERS_ROWS,
-    "signup_stream_restart": USERS_ROWS,
+    "stream_table_append": USERS_ROWS,
+    "table_create_if_needed": USERS_ROWS,
     "signup_dedup_ingest": USERS_ROWS_ONCE_PER_ID,
     "signup_ingest_fail_fast": USERS_ROWS_IF_ALL_VALID,
     "signup_quarantine": DEAD_LETTERS,

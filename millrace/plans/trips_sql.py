@@ -206,6 +206,8 @@ SELECT source_file, reason, count(*) AS lines FROM lines WHERE kind IN ('blank',
 """
 
 REFERENCE_SQL = {
+    "batch_table_append": JANUARY_DAY_TOTALS,
+    "text_sink": COGROUPED_DAY_TOTALS,
     "trip_reject_reasons": REJECT_REASONS_PER_FILE,
     "daily_trip_table": JANUARY_DAY_TOTALS,
     "daily_trip_table_for_month": FEBRUARY_DAY_TOTALS,

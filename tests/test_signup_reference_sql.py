@@ -17,8 +17,8 @@ KEYS = {
     "signup_reject_reasons_daily": ["day", "reason"],
     "payload_schema_profile": ["path", "json_type"], "user_identity_clusters": ["login_username"],
 }
-# Jobs whose result only exists as a scenario outside the library.
-SCENARIO = {"signup_stream_restart"}
+# Names that register another job under a second name.
+SCENARIO = {"stream_table_append", "table_create_if_needed"}
 
 
 def naive(v):
