@@ -18,6 +18,7 @@ from millrace.llm.language import language_report
 from millrace.llm.licences import licence_report
 from millrace.llm.personal_data import personal_data_report
 from millrace.llm.quality import quality_verdicts
+from millrace.llm.repeated_passages import repeated_passage_report
 from millrace.llm.simhash import near_duplicate_report
 from millrace.llm.source_mix import mix_report
 from millrace.llm.token_counts import with_token_counts
@@ -32,6 +33,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_report(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur more than once."""
+    return repeated_passage_report(read_table(spark, folder, "documents"))
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and benchmark item that it holds, with the alignment's score and place."""
     items = read_table(spark, folder, "benchmark")
