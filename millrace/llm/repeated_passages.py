@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import byte_slices, texts, with_columns
-from millrace.session import checkpoint_root
+from millrace.llm.staging import written_out
 
 PASSAGE = 400
 GRAM = 32
@@ -142,7 +142,6 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     ``docs`` has ``row_key`` (equal only for equal texts) and ``text``.  Ranges
     have ``start`` and ``end`` and may overlap; texts without any are left out.
     """
-    checkpoint_root(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", 4 << 20):
@@ -155,10 +154,10 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_pydict({name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows) if rows else [()] * 6, kinds)})
 
-    pieces = docs.mapInArrow(cut, PIECES).checkpoint()
-    strings = pieces.groupBy("anchor", "digest").agg(
+    pieces = written_out(docs.mapInArrow(cut, PIECES))
+    strings = written_out(pieces.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "begin", "windows", "lead")).alias("piece")
-    ).checkpoint()
+    ))
     # A piece with an equal one elsewhere is covered whole.
     copied = pieces.join(strings.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
         "row_key", F.col("begin").alias("start"), (F.col("begin") + F.col("windows") + (passage - 1)).alias("end")
@@ -205,7 +204,7 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     ranges = copied.union(lined_up)
     if around.where(F.col("n") > BUSY_ANCHOR).limit(1).count():
         # Too many strings for one task: Spark counts their passages one by one.
-        windows = contents.where("busy").mapInArrow(each_window, "row_key long, start long, alone boolean, window binary").checkpoint()
+        windows = written_out(contents.where("busy").mapInArrow(each_window, "row_key long, start long, alone boolean, window binary"))
         repeated = windows.groupBy("window").count().where("count > 1").select("window")
         ranges = ranges.union(windows.where("alone").join(repeated, "window").select("row_key", "start", F.col("start") + passage))
     return ranges.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
