@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.checked_joins import if_few
 from millrace.llm.text_stats import WORD
 from millrace.session import checkpoint_root
 
@@ -79,7 +80,7 @@ def plan_mix(
     same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
     stretches = F.ceil(F.col("n_rows") / STRETCH)
     share = F.call_function("shiftrightunsigned", F.col("place").bitwiseXOR(F.lit(-(2**63))), F.lit(11)) / float(2**53)
-    placed = sizes.alias("s").join(targets.alias("t"), same_source).select(
+    placed = sizes.alias("s").join(if_few(targets).alias("t"), same_source).select(
         F.coalesce(F.hash("t.source"), F.lit(0)).alias("_source_hash"), "t.*", "s.place", "s.size",
         F.floor(share * stretches).alias("_stretch"),
     )
@@ -133,7 +134,8 @@ def _budget_end(running: DataFrame, finishes: list[Column], budget: float) -> fl
 
 def with_copies(docs: DataFrame, plan: DataFrame, place: Column) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` (how often the mix takes the row) to ``docs``."""
-    planned = plan.select(F.struct("source", "source_size", "target", "last_places").alias("_plan"))
+    # One row per source: with few sources no document moves to be joined.
+    planned = if_few(plan.checkpoint()).select(F.struct("source", "source_size", "target", "last_places").alias("_plan"))
     taken = F.size(F.filter("_plan.last_places", lambda last: last >= F.col("_place")))
     fresh = ("source_size", "target", "copies")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in fresh]
