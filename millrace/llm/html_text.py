@@ -61,23 +61,27 @@ def text_lines(page: str) -> tuple[list[str], bool]:
     """The page's lines of text, and whether an ``article`` or ``main`` element marks its article.
 
     Page furniture leaves a window of empty lines.  So does all text outside
-    a marked article; furniture inside it leaves nothing.
+    a marked article.  Furniture among an article's paragraphs, that is inside
+    it or after text of the same parent element, leaves nothing.
     """
     lines: list[tuple[str, bool]] = []
     line: list[str] = []
     stack: list[tuple[str, bool]] = []  # open elements, and whether each is furniture
+    told: list[bool] = []  # whether each open element or a child of it had text
     skipped = inside = at = 0
 
     def close_line() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
             lines.append((text, inside > 0))
+            told[-2:] = [True] * len(told[-2:])
         line.clear()
 
     def close_elements(left: int) -> None:
         nonlocal skipped, inside
         while len(stack) > left:
             name, hidden = stack.pop()
+            told.pop()
             skipped -= hidden
             inside -= name in ("article", "main") and not hidden
 
@@ -107,8 +111,9 @@ def text_lines(page: str) -> tuple[list[str], bool]:
             hidden = name in SKIPPED and not (name == "header" and inside) or _is_furniture(name, tag[3])
             if hidden and not skipped:
                 close_line()
-                lines += [("", inside > 0)] * (0 if inside else WINDOW)
+                lines += [("", False)] * (0 if inside or told and told[-1] else WINDOW)
             stack.append((name, hidden))
+            told.append(False)
             skipped += hidden
             inside += name in ("article", "main") and not hidden
     close_line()
