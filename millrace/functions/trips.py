@@ -25,11 +25,11 @@ SECONDS_PER_DAY = 86400
 
 # 'Y-M-D h:m:s': four-digit year, one or two digits for the other parts,
 # exactly one space and whole seconds.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 WALL_CLOCK_FORMAT = "yyyy-M-d H:m:s"
 # A decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -76,7 +76,7 @@ def wall_clock(text: Column) -> Column:
 def decimal_number(text: Column) -> Column:
     """Text trimmed of spaces as a finite DOUBLE; NULL when it is not one."""
     trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
+    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

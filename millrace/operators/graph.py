@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.session import checkpoint_root
 
 
-def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the least node of its connected component.
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``via``
@@ -31,8 +31,10 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
     links = links.select("node", "via").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     moved = 1
-    for _ in range(max_rounds):
-        via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
+    while moved:
+        # Written out before the next join: Spark splits a hot join key only
+        # where neither side is still being aggregated.
+        via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label")).checkpoint()
         offered = links.join(via_label, "via").groupBy("node").agg(F.min("via_label").alias("offer"))
         offered_labels = labels.join(offered, "node", "left").select(
             "node",
@@ -51,9 +53,5 @@ def linked_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
         updated = updated.checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("node", "label")
-        if moved == 0:
-            break
-    if moved:
-        raise RuntimeError(f"labels still moving after {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 PID = "_range_part"
 
 
@@ -36,7 +38,9 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], pr
     """
     sort_cols = [key, *order]
     carried = [key, *cols]
-    ranged = _range_partitioned(df, sort_cols)
+    # Written out once: the partition numbers must be the same in all uses below.
+    checkpoint_root(df.sparkSession)
+    ranged = _range_partitioned(df, sort_cols).checkpoint()
     in_part = Window.partitionBy(PID).orderBy(*sort_cols)
     local = ranged.select(
         "*",

@@ -83,13 +83,11 @@ def users_of_classified(
         ),
     )
     if last_per_username:
-        rows = F.filter(
-            rows,
-            lambda x: ~F.exists(
-                rows,
-                lambda y: (y["position"] > x["position"]) & y["login_username"].eqNullSafe(x["login_username"]),
-            ),
-        )
+        # Sorted by username and position, the last element of each run stays.
+        named = F.transform(rows, lambda row: F.struct(row["login_username"].alias("name"), row["position"].alias("at"), row.alias("row")))
+        valid = computed_once(valid.select(*keep, F.sort_array(named).alias("_named")))
+        last = F.filter("_named", lambda x, i: (i + 1 == F.size("_named")) | ~x["name"].eqNullSafe(F.get("_named", i + 1)["name"]))
+        rows = F.transform(last, lambda x: x["row"])
     exploded = valid.select(*keep, F.explode(rows).alias("_row"))
     return exploded.select(*keep, "_row.position", *[f"_row.{c}" for c in USER_COLUMNS])
 

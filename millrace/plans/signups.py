@@ -89,8 +89,9 @@ def signup_ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     )
     try:
         run_stream(query)
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as failure:
+        if "invalid signup message" not in str(failure):
+            raise
     if not sinks.table_exists(spark, name):
         sinks.create_table_if_missing(spark, name, M.USERS_SCHEMA, os.path.join(run, "users"))
     return spark.table(name)

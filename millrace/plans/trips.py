@@ -18,7 +18,6 @@ from millrace import sinks, sources
 from millrace.functions import pytext
 from millrace.functions import trips as T
 from millrace.operators import trips as ops
-from millrace.operators.joins import lookup_join
 from millrace.session import run_folder, table_name
 from millrace.streaming import trips as trip_streams
 
@@ -248,7 +247,7 @@ def zone_daily_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     zones = sources.taxi_zones(spark, folder).select(
         F.col("location_id").cast("string").alias("pickup_zone"), "borough"
     )
-    return lookup_join(totals, zones, "pickup_zone", "left").select(
+    return totals.join(zones, "pickup_zone", "left").select(
         "day", "pickup_zone", "borough", "trips", "miles", "fare_amount"
     )
 
@@ -268,7 +267,7 @@ def borough_trip_rollup(spark: SparkSession, folder: str) -> DataFrame:
     zones = sources.taxi_zones(spark, folder).select(
         F.col("location_id").cast("string").alias("pickup_zone"), "borough", "zone"
     )
-    joined = lookup_join(per_zone, zones, "pickup_zone", "left")
+    joined = per_zone.join(zones, "pickup_zone", "left")
     rolled = joined.rollup("borough", "zone").agg(
         F.sum("trips").alias("trips"),
         F.sum("miles").alias("miles"),

@@ -49,3 +49,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_name(job: str) -> str:
     """A catalog table name unique to one run of ``job``."""
     return f"{job}_{uuid.uuid4().hex[:12]}"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects that name a key twice parse, the last value counting.
+
+    Brokers deliver such messages and most JSON readers accept them; by
+    default Spark calls the whole message malformed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -103,13 +103,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
-def publish(df: DataFrame, channel: str) -> None:
+def publish(df: DataFrame, channel: str, file_format: str = "parquet") -> None:
     """Append delivered rows to an append-only message channel folder.
 
     Payload bytes are written unchanged; publishing the same rows again adds
     them again, as a broker would deliver them twice.
     """
-    df.write.mode("append").parquet(channel)
+    df.write.mode("append").format(file_format).save(channel)
 
 
 def stream_to_table(stream: DataFrame, name: str, checkpoint: str, location: str,

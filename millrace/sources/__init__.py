@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.session import accept_repeated_keys
+
 # Delivered broker rows, as stored in a message channel folder.
 MESSAGE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY"
 # Landed trip lines: one row per physical line of a landed text file.
@@ -18,20 +20,6 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input at least one partition per core.
-
-    A small table stored in a few row groups scans as a few tasks, leaving
-    cores idle during row-by-row parsing; it is redistributed round-robin.
-    Inputs that already have enough splits (every large input) pass through
-    unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(table_path(folder, name))
@@ -39,12 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed trip lines (``source_file``, ``line_no``, ``line``)."""
-    return spread(read_table(spark, folder, "trip_lines"))
+    return read_table(spark, folder, "trip_lines")
 
 
 def signup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered signup messages (``message_id``, ``publish_time``, ``payload``)."""
-    return spread(read_table(spark, folder, "signup_messages"))
+    accept_repeated_keys(spark)
+    return read_table(spark, folder, "signup_messages")
 
 
 def site_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +62,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
 
 def stream_signup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered signup messages in ``folder`` as a stream."""
+    accept_repeated_keys(spark)
     return stream_table(spark, folder, "signup_messages", MESSAGE_SCHEMA)
 
 
@@ -128,21 +118,24 @@ def delimited_scan(spark: SparkSession, path: str, n_fields: int = 19) -> DataFr
     )
 
 
-def read_channel(spark: SparkSession, channel: str) -> DataFrame:
+def read_channel(spark: SparkSession, channel: str, file_format: str = "parquet") -> DataFrame:
     """All messages published to a channel folder, as a batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(channel)
+    accept_repeated_keys(spark)
+    return spark.read.schema(MESSAGE_SCHEMA).format(file_format).load(channel)
 
 
-def stream_channel(spark: SparkSession, channel: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_channel(spark: SparkSession, channel: str, max_files_per_trigger: int | None = None,
+                   file_format: str = "parquet") -> DataFrame:
     """Messages published to a channel folder, as a stream with a declared schema.
 
     The stream's checkpoint records which files were read, so a restarted
     query continues with files published after the last processed batch.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    accept_repeated_keys(spark)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(channel)
+    return reader.load(channel)
 
 
 def stream_landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
