@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
@@ -26,6 +26,7 @@ from millrace.operators.joins import cogroup_by_key
 from millrace.operators.profile import column_profile, json_paths
 from millrace.operators.trips import ranked
 from millrace.session import checkpoint_root, run_folder, table_name
+from millrace.sinks import batches
 from millrace.streaming import signups as stream_jobs
 
 USER_COLUMNS = list(M.USER_COLUMNS)
@@ -51,6 +52,11 @@ def _users_table_from(df: DataFrame, job: str) -> tuple[str, str]:
     return name, run
 
 
+def trimmed(text: Column) -> Column:
+    """Text without white space of any script at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def run_stream(query) -> None:
     """Wait for a stream started with an available-now trigger to finish."""
     query.awaitTermination()
@@ -68,6 +74,21 @@ def signup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def signup_ingest_json_channel(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+    """Publish every delivered message to a channel and stream it from there into a new users table.
+
+    ``file_format`` is the channel's format; the users are the same in every one.
+    """
+    run, name = run_folder(spark, "signup_channel_ingest"), table_name("users")
+    channel = os.path.join(run, "channel")
+    sinks.publish(sources.signup_messages(spark, folder), channel, file_format)
+    run_stream(stream_jobs.ingest_users(
+        sources.stream_channel(spark, channel, file_format=file_format), name,
+        os.path.join(run, "users"), os.path.join(run, "checkpoint"),
+    ))
+    return spark.table(name)
+
+
 def signup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the users rows from the whole message table in one batch run."""
     users = S.decode_users(sources.signup_messages(spark, folder))
@@ -120,7 +141,7 @@ def signup_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         sources.stream_signup_messages(spark, folder), users, dead, run,
     )
     run_stream(query)
-    return spark.table(dead)
+    return batches.read_loads(spark, dead)
 
 
 def message_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,11 +196,12 @@ def message_replay_from_archive(spark: SparkSession, folder: str,
 
 def users_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append streamed signups to a users table already holding site_users' rows."""
-    name, run = _users_table_from(sources.site_users(spark, folder), "users_table_append")
+    run, name = run_folder(spark, "users_table_append"), table_name("users")
+    batches.create_loads_table(sources.site_users(spark, folder), name, M.USERS_SCHEMA, os.path.join(run, "users"))
     run_stream(stream_jobs.append_to_existing(
         sources.stream_signup_messages(spark, folder), name, os.path.join(run, "checkpoint"),
     ))
-    return spark.table(name)
+    return batches.read_loads(spark, name)
 
 
 def users_insert_new_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +249,44 @@ def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def users_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Users rows that the delivered messages and the users table hold unequally often.
+
+    Both sides are counted in one grouping of whole rows (NULL equals NULL),
+    so a row repeated many times is summed on every task first.
+    """
+    delivered = S.decode_users(sources.signup_messages(spark, folder))
+    stored = sources.site_users(spark, folder).select(*USER_COLUMNS)
+    sides = delivered.select("*", F.lit(1).alias("m"), F.lit(0).alias("t")).unionByName(
+        stored.select("*", F.lit(0).alias("m"), F.lit(1).alias("t"))
+    )
+    return sides.groupBy(*USER_COLUMNS).agg(
+        F.sum("m").alias("in_messages"), F.sum("t").alias("in_table")
+    ).where(F.col("in_messages") != F.col("in_table"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, and those new since the last table, per country, gender and birth decade.
+
+    Counts the users table after each username's latest signup is merged in.
+    Countries differ neither by case nor by white space around them; a birth
+    year that is not four digits gives a NULL decade.
+    """
+    year = F.col("dob").substr(1, 4)
+    segment = ["country", "gender", "birth_decade"]
+    customers = users_upsert(spark, folder).where(F.col("login_username").isNotNull()).select(
+        F.lower(trimmed(F.col("country"))).alias("country"),
+        "gender",
+        F.when(year.rlike(r"^[0-9]{4}\z"), F.floor(year.try_cast("int") / 10) * 10).cast("int").alias("birth_decade"),
+        "login_username",
+    ).distinct()
+    known = sources.site_users(spark, folder).select("login_username").distinct().withColumn("known", F.lit(True))
+    return customers.join(known, "login_username", "left").groupBy(*segment).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("known").isNull()).alias("new_customers"),
+    )
+
+
 def users_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a one-row-per-username table current from the signup stream."""
     run = run_folder(spark, "users_latest_stream")
@@ -288,7 +348,7 @@ def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     rows = S.decode_users(sources.signup_messages(spark, folder)).select("login_username", "email").unionByName(
         sources.site_users(spark, folder).select("login_username", "email")
     ).where(F.col("login_username").isNotNull())
-    email = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
+    email = F.lower(trimmed(F.col("email")))
     links = rows.select(F.col("login_username").alias("node"), email.alias("via")).where(
         F.col("via").isNotNull() & (F.col("via") != "")
     )

@@ -242,7 +242,32 @@ FROM nodes n LEFT JOIN reach r ON r.a = n.u
 GROUP BY n.u
 """
 
+UNEQUAL_USERS_ROWS = ALL_DELIVERED + f"""
+SELECT {USER_COLUMNS}, CAST(sum(m) AS BIGINT) AS in_messages, CAST(sum(t) AS BIGINT) AS in_table
+FROM (SELECT {USER_COLUMNS}, 1 AS m, 0 AS t FROM elements
+      UNION ALL SELECT {USER_COLUMNS}, 0, 1 FROM site_users)
+GROUP BY {USER_COLUMNS} HAVING sum(m) <> sum(t)
+"""
+
+CUSTOMERS_PER_SEGMENT = f"""
+WITH customers AS (
+  SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country, gender,
+         CASE WHEN regexp_full_match(left(dob, 4), '[0-9]{{4}}')
+              THEN CAST(left(dob, 4) AS INT) // 10 * 10 END AS birth_decade,
+         login_username
+  FROM ({SITE_USERS_MERGED_WITH_LATEST}) WHERE login_username IS NOT NULL
+)
+SELECT country, gender, birth_decade, count(DISTINCT login_username) AS customers,
+       count(DISTINCT login_username) FILTER (
+         login_username NOT IN (SELECT login_username FROM site_users WHERE login_username IS NOT NULL)
+       ) AS new_customers
+FROM customers GROUP BY country, gender, birth_decade
+"""
+
 REFERENCE_SQL = {
+    "users_table_reconcile": UNEQUAL_USERS_ROWS,
+    "customer_segments": CUSTOMERS_PER_SEGMENT,
+    "signup_ingest_json_channel": USERS_ROWS,
     "payload_schema_profile": JSON_PATH_TYPES,
     "user_identity_clusters": EMAIL_CLUSTERS,
     "signup_reject_reasons_daily": REJECT_REASONS_PER_DAY,

@@ -391,7 +391,7 @@ def trip_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
         sources.stream_trip_lines(spark, folder), name,
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     ).awaitTermination()
-    return spark.table(name)
+    return trip_streams.read_day_totals(spark, name)
 
 
 def trip_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:

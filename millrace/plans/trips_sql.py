@@ -205,7 +205,24 @@ REJECT_REASONS_PER_FILE = CLASSIFIED_LINES + """
 SELECT source_file, reason, count(*) AS lines FROM lines WHERE kind IN ('blank', 'invalid') GROUP BY 1, 2
 """
 
+TRIPS_UNDER_WAY = CLASSIFIED_LINES + """,
+moving AS (SELECT pickup, dropoff FROM trips WHERE elapsed_seconds > 0),
+levels AS (
+  SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS under_way
+  FROM (SELECT pickup AS moment, 1 AS change FROM moving UNION ALL SELECT dropoff, -1 FROM moving) GROUP BY moment
+),
+hours AS (SELECT date_trunc('hour', pickup) AS hour, count(*) AS started FROM moving GROUP BY 1),
+carried AS (
+  SELECT hour, started,
+         (SELECT count(*) FROM moving m WHERE m.pickup < h.hour AND m.dropoff > h.hour) AS carried
+  FROM hours h
+)
+SELECT hour, started, carried, CAST(greatest(carried, max(under_way)) AS BIGINT) AS peak
+FROM carried JOIN levels ON date_trunc('hour', moment) = hour GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
+    "trips_in_progress_hourly": TRIPS_UNDER_WAY,
     "batch_table_append": JANUARY_DAY_TOTALS,
     "text_sink": COGROUPED_DAY_TOTALS,
     "trip_reject_reasons": REJECT_REASONS_PER_FILE,

@@ -106,10 +106,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 def publish(df: DataFrame, channel: str, file_format: str = "parquet") -> None:
     """Append delivered rows to an append-only message channel folder.
 
-    Payload bytes are written unchanged; publishing the same rows again adds
-    them again, as a broker would deliver them twice.
+    Payload bytes are written unchanged (as Base64 text in JSON lines);
+    publishing the same rows again adds them again, as a broker would deliver
+    them twice.
     """
-    df.write.mode("append").format(file_format).save(channel)
+    # Text formats would otherwise cut times to milliseconds.
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    df.write.mode("append").format(file_format).options(**times).save(channel)
 
 
 def stream_to_table(stream: DataFrame, name: str, checkpoint: str, location: str,
@@ -137,42 +140,17 @@ def stream_to_table(stream: DataFrame, name: str, checkpoint: str, location: str
     return writer.trigger(**(trigger or {"availableNow": True})).toTable(name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
-
-
-def append_batch_once(batch: DataFrame, name: str, batch_id: int, checkpoint: str) -> None:
-    """Append one streaming micro-batch to a table unless that batch id is already in.
-
-    A marker file per committed batch id, written after the append commits,
-    turns the replay of a batch after a restart into a no-op.
-    """
-    spark = batch.sparkSession
-    marker = os.path.join(checkpoint, "_appended_batches", str(batch_id))
-    if _exists(spark, marker):
-        return
-    append_to_table(batch, name)
-    _touch(spark, marker)
-
-
 def upsert_table(rows: DataFrame, name: str, keys: list[str], root: str) -> None:
     """Merge ``rows`` into a table by key: matching rows replaced, new keys added.
 
     Keys compare NULL-safely.  The merged rows are written as a new snapshot
     and the table is switched over atomically (see :func:`replace_table`);
-    re-running the same merge gives the same table.
+    re-running the same merge gives the same table.  The incoming rows are
+    computed once, though both their keys and their values are needed.
     """
     spark = rows.sparkSession
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     current = spark.table(name)
     incoming = rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = None
@@ -181,53 +159,3 @@ def upsert_table(rows: DataFrame, name: str, keys: list[str], root: str) -> None
         cond = c if cond is None else cond & c
     kept = current.join(incoming, cond, "left_anti")
     replace_table(kept.unionByName(by_name(rows, current.columns)), name, root)
-
-
-BUCKET = "key_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int):
-    """Bucket number of a row's key: a hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def create_bucketed_table_if_missing(spark: SparkSession, name: str, schema: str | StructType,
-                                     location: str) -> None:
-    """Create a table partitioned by ``key_bucket`` for :func:`upsert_buckets`."""
-    declared = _schema(spark, schema)
-    with_bucket = StructType(declared.fields + StructType.fromDDL(f"{BUCKET} INT").fields)
-    create_table_if_missing(spark, name, with_bucket, location, partition_by=(BUCKET,))
-
-
-def upsert_buckets(rows: DataFrame, name: str, keys: list[str], buckets: int) -> None:
-    """Merge ``rows`` into a key-bucketed table, rewriting only touched buckets.
-
-    Rows of the table whose key appears in ``rows`` are replaced, other rows
-    are kept.  Only the buckets the incoming keys hash to are read (the
-    semi join prunes partitions) and rewritten (dynamic partition
-    overwrite), so a small micro-batch against a large table costs the size
-    of its buckets, not of the table.  The merged buckets are first written
-    to the reliable checkpoint folder, which cuts their lineage from the
-    table being overwritten.
-    """
-    spark = rows.sparkSession
-    table = spark.table(name)
-    columns = [c for c in table.columns if c != BUCKET]
-    incoming = by_name(rows, columns).withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    current = table.join(touched, BUCKET, "left_semi")
-    new_keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(new_keys[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    merged = current.join(new_keys, cond, "left_anti").unionByName(incoming).select(*table.columns)
-    checkpoint_root(spark)
-    staged = merged.checkpoint()
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    prior = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        staged.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(mode_key, prior)

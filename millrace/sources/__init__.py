@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.session import accept_repeated_keys
@@ -71,21 +72,32 @@ def stream_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "trip_lines", LINE_SCHEMA)
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+def _below(path: str) -> Column:
+    """The name of the file being read, from the folder ``path`` downwards."""
+    plain = re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path).rstrip("/") + "/"
+    # A plus sign is itself in a file's address, not a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(name, F.instr(name, plain) + F.lit(len(plain)))
+
+
+def read_landed_files(spark: SparkSession, path: str, short_names: bool = False) -> DataFrame:
     """Read landed text files as (``source_file``, ``line_no``, ``line``).
 
-    Lines end at '\\n' only, so a carriage return stays part of its line.
+    ``source_file`` is the file's full address, or with ``short_names`` its
+    name from the folder ``path`` downwards.  Files in folders below ``path``
+    are read too.  Lines end at '\\n' only, so a carriage return stays part of
+    its line; bytes that are not UTF-8 become U+FFFD.
     Line numbers are exact per file without ever putting a file in one task:
     each file split counts its lines, a running sum over the (few) splits of a
     file gives each split's first line number, and every line adds its offset
     inside the split.  Line 1 of each file is its header.
     """
     raw = (
-        spark.read.option("lineSep", "\n")
+        spark.read.options(lineSep="\n", recursiveFileLookup=True)
         .text(path)
         .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("source_file"),
+            F.make_valid_utf8("value").alias("line"),
+            (_below(path) if short_names else F.col("_metadata.file_path")).alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )

@@ -21,6 +21,7 @@ from millrace import sinks
 from millrace.functions import messages as M
 from millrace.functions.timeparts import utc_date
 from millrace.operators import signups as S
+from millrace.sinks import batches
 
 AVAILABLE_NOW: dict[str, Any] = {"availableNow": True}
 
@@ -31,8 +32,11 @@ USERS_FOLDER_COLUMNS = [c.split()[0] for c in USERS_FOLDER_SCHEMA.split(", ")]
 DEAD_LETTER_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, reason STRING"
 ARCHIVE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY, publish_date DATE"
 LATEST_SCHEMA = M.USERS_SCHEMA + ", last_seen TIMESTAMP, signups BIGINT"
-LATEST_COLUMNS = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
+LATEST_KEYS = ["login_username"]
 HOURLY_SCHEMA = "window_start TIMESTAMP, country STRING, users BIGINT, messages BIGINT"
+HOURLY_KEYS = ["window_start", "country"]
+# Micro-batches between two merges of a keyed table's changes.
+MERGE_EVERY = 100
 
 
 def with_message_metrics(messages: DataFrame, name: str = "signup_messages") -> DataFrame:
@@ -121,15 +125,14 @@ def append_to_existing(stream: DataFrame, table: str, checkpoint: str,
                        trigger: dict[str, Any] = AVAILABLE_NOW) -> StreamingQuery:
     """Append decoded users to a table that already holds rows of its own.
 
-    The rows land through ordinary batch appends from ``foreachBatch``, so
-    the table's existing files stay readable (a streaming file sink would
-    hide every file it did not write itself).  A marker per committed batch
-    id makes a replayed batch a no-op.
+    The table comes from :func:`millrace.sinks.batches.create_loads_table`.
+    Each micro-batch fills its own partition, so a replayed batch replaces
+    itself and the rows already there are never rewritten.
     """
     users = S.decode_users(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch_once(batch, table, batch_id, checkpoint)
+        batches.append_batch(batch, table, batch_id, checkpoint)
 
     return (
         users.writeStream.foreachBatch(write)
@@ -144,21 +147,24 @@ def ingest_with_dead_letters(stream: DataFrame, users_table: str, dead_letter_ta
     """Route each micro-batch: valid messages' users to the users table,
     invalid messages (unchanged, with their reason) to a dead-letter table.
 
-    Each batch is classified once and cached for its two writes; each write
-    is skipped when a replay finds its batch id already committed.
+    Each batch is classified once and cached for its two writes; a replayed
+    batch replaces what it wrote before.  Read both tables through
+    :func:`millrace.sinks.batches.read_loads`.
     """
     spark = stream.sparkSession
-    sinks.create_table_if_missing(spark, users_table, M.USERS_SCHEMA, f"{root}/users")
-    sinks.create_table_if_missing(spark, dead_letter_table, DEAD_LETTER_SCHEMA, f"{root}/dead_letters")
+    for table, schema, place in ((users_table, M.USERS_SCHEMA, "users"), (dead_letter_table, DEAD_LETTER_SCHEMA, "dead_letters")):
+        sinks.create_table_if_missing(
+            spark, table, f"{schema}, {batches.LOAD} STRING", f"{root}/{place}", partition_by=(batches.LOAD,)
+        )
     checkpoint = f"{root}/checkpoint"
 
     def route(batch: DataFrame, batch_id: int) -> None:
         classified = S.classify_messages(batch).persist()
         try:
             users = S.users_of_classified(classified).select(*M.USER_COLUMNS)
-            sinks.append_batch_once(users, users_table, batch_id, f"{checkpoint}/users")
+            batches.append_batch(users, users_table, batch_id, checkpoint)
             dead = classified.where(F.col("reason").isNotNull()).drop("users")
-            sinks.append_batch_once(dead, dead_letter_table, batch_id, f"{checkpoint}/dead_letters")
+            batches.append_batch(dead, dead_letter_table, batch_id, checkpoint)
         finally:
             classified.unpersist()
 
@@ -170,8 +176,31 @@ def ingest_with_dead_letters(stream: DataFrame, users_table: str, dead_letter_ta
     )
 
 
+def keep_current(changed: DataFrame, table: str, keys: list[str], root: str, checkpoint: str,
+                 trigger: dict[str, Any] = AVAILABLE_NOW, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep a table of one row per key current from a streaming aggregation.
+
+    ``changed`` gives the whole new row of every key that a micro-batch
+    changes.  Before every ``merge_every``-th batch, the changes so far are
+    folded into the table.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % merge_every == 0:
+            batches.merge_changes(batch.sparkSession, table, keys, root, before=batch_id)
+        batches.write_changes(batch, table, batch_id)
+
+    return (
+        changed.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def latest_users(stream: DataFrame, table: str, root: str, checkpoint: str,
-                 trigger: dict[str, Any] = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
+                 trigger: dict[str, Any] = AVAILABLE_NOW, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep a one-row-per-username users table current from the stream.
 
     Redeliveries are dropped by message id in the state store, each
@@ -179,48 +208,36 @@ def latest_users(stream: DataFrame, table: str, root: str, checkpoint: str,
     aggregation holds, per username, the count of messages and the newest
     element by (publish_time, message_id, position).  A message arriving
     late cannot displace a newer one, because the newest is a maximum, not
-    the last seen.  The table is partitioned into ``buckets`` by a hash of
-    the username, and each micro-batch rewrites only the buckets of the
-    usernames it changed.  Read it through :func:`read_latest_users`.
+    the last seen.  Each micro-batch stores only the usernames it changed.
+    Read the table through :func:`read_latest_users`.
     """
     spark = stream.sparkSession
-    sinks.create_bucketed_table_if_missing(spark, table, LATEST_SCHEMA, root)
+    batches.create_keyed_table(spark, table, LATEST_SCHEMA, root)
     unique = stream.dropDuplicates(["message_id"])
     elements = S.user_elements(unique, keep=("message_id", "publish_time"), last_per_username=True)
     latest = S.latest_per_username(elements, deduplicated=True)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_buckets(batch, table, ["login_username"], buckets)
-
-    return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return keep_current(latest, table, LATEST_KEYS, root, checkpoint, trigger, merge_every)
 
 
 def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
-    """The current users table kept by :func:`latest_users`, without its bucket column."""
-    return spark.table(table).select(*LATEST_COLUMNS)
+    """The current users table kept by :func:`latest_users`."""
+    return batches.read_keyed(spark, table, LATEST_KEYS)
 
 
 def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint: str,
-                          trigger: dict[str, Any] = AVAILABLE_NOW, buckets: int = 16) -> StreamingQuery:
+                          trigger: dict[str, Any] = AVAILABLE_NOW, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Users and distinct messages per country in UTC-hour publish windows.
 
     Every element counts (redeliveries too) toward ``users``; ``messages``
     counts each message id once per window and country, through a
     deduplicated branch of the same stream.  Both branches meet in one
     streaming aggregation without a watermark, so a message however late
-    still lands in its window.  The table is partitioned into ``buckets`` by
-    a hash of (window, country), and each micro-batch rewrites only the
-    buckets of the windows it changed.  Read it through
-    :func:`read_hourly_counts`.
+    still lands in its window.  Each micro-batch stores only the counts it
+    changed.  Read the table through :func:`read_hourly_counts`.
     """
     spark = stream.sparkSession
-    sinks.create_bucketed_table_if_missing(spark, table, HOURLY_SCHEMA, root)
+    batches.create_keyed_table(spark, table, HOURLY_SCHEMA, root)
     window_start = F.window("publish_time", "1 hour").start
     elements = S.user_elements(stream, keep=("message_id", "publish_time"))
     per_element = elements.select(
@@ -236,18 +253,9 @@ def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint:
         F.sum("u").cast("bigint").alias("users"), F.sum("m").cast("bigint").alias("messages")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_buckets(batch, table, ["window_start", "country"], buckets)
-
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return keep_current(counts, table, HOURLY_KEYS, root, checkpoint, trigger, merge_every)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The hourly counts kept by :func:`hourly_country_counts`, without the bucket column."""
-    return spark.table(table).select(*[c.split()[0] for c in HOURLY_SCHEMA.split(", ")])
+    """The hourly counts kept by :func:`hourly_country_counts`."""
+    return batches.read_keyed(spark, table, HOURLY_KEYS)

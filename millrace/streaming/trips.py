@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace import sinks
 from millrace.operators import trips as ops
+from millrace.sinks import batches
+from millrace.streaming.signups import AVAILABLE_NOW, keep_current
 
-AVAILABLE_NOW: dict[str, Any] = {"availableNow": True}
 RUNNING_TOTALS_SCHEMA = "day STRING, trips BIGINT, miles DOUBLE, fare_amount DOUBLE, total_time DOUBLE"
+DAY_KEYS = ["day"]
 
 
 def running_day_totals(lines: DataFrame) -> DataFrame:
@@ -31,18 +32,13 @@ def day_totals_stream(lines: DataFrame, table: str, root: str, checkpoint: str,
 
     The sums live in the streaming aggregation's state (in the checkpoint),
     so a restart neither loses nor double counts a file.  Each micro-batch
-    emits only the days it changed, which replace those days' rows.
+    stores only the days it changed.  Read the table through
+    :func:`read_day_totals`.
     """
-    spark = lines.sparkSession
-    sinks.create_table_if_missing(spark, table, RUNNING_TOTALS_SCHEMA, f"{root}/initial")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_table(batch, table, ["day"], root)
-
-    return (
-        running_day_totals(lines).writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    batches.create_keyed_table(lines.sparkSession, table, RUNNING_TOTALS_SCHEMA, root)
+    return keep_current(running_day_totals(lines), table, DAY_KEYS, root, checkpoint, trigger)
+
+
+def read_day_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The current totals kept by :func:`day_totals_stream`."""
+    return batches.read_keyed(spark, table, DAY_KEYS)

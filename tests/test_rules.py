@@ -13,6 +13,7 @@ from millrace.functions import messages as M
 from millrace.operators import signups as S
 from millrace.operators import trips as ops
 from millrace.operators.joins import cogroup_by_key, first_of_each
+from millrace.sinks import batches
 from millrace.session import table_name
 from tests import plain_rules as ref
 
@@ -301,17 +302,19 @@ def test_upsert_replaces_matching_keys_and_is_idempotent(spark, tmp_path):
     assert states[0] == states[1] == [("", 7.0), ("d1", 0.0), ("d2", 2.0), ("d3", 3.0)]
 
 
-def test_bucketed_upsert_keeps_untouched_buckets(spark, tmp_path):
+def test_keyed_changes_replace_their_keys_only(spark, tmp_path):
     schema = "k STRING, v BIGINT"
     name = table_name("kv")
-    sinks.create_bucketed_table_if_missing(spark, name, schema, str(tmp_path / "t"))
+    batches.create_keyed_table(spark, name, schema, str(tmp_path / "t"))
     first = spark.createDataFrame([(f"k{i}", i) for i in range(50)], schema)
-    sinks.upsert_buckets(first, name, ["k"], 8)
-    second = spark.createDataFrame([("k3", 300), ("new", 1)], schema)
+    batches.write_changes(first, name, 0)
+    second = spark.createDataFrame([("k3", 300), ("new", 1), (None, 9)], schema)
     for _ in range(2):
-        sinks.upsert_buckets(second, name, ["k"], 8)
-    got = {r.k: r.v for r in spark.table(name).collect()}
-    assert len(got) == 51 and got["k3"] == 300 and got["new"] == 1 and got["k4"] == 4
+        batches.write_changes(second, name, 1)
+        rows = batches.read_keyed(spark, name, ["k"]).collect()
+        got = {r.k: r.v for r in rows}
+        assert len(rows) == len(got) == 52 and got["k3"] == 300 and got["new"] == 1 and got["k4"] == 4 and got[None] == 9
+        batches.merge_changes(spark, name, ["k"], str(tmp_path / "t"), before=1)
 
 
 def test_components_of_a_long_chain(spark):

@@ -15,6 +15,7 @@ KEYS = {
     "new_usernames_daily": ["day"], "users_null_profile": ["column"],
     "signup_counts_hourly_stream": ["window_start", "country"], "users_history_scd2": ["login_username", "version"],
     "signup_reject_reasons_daily": ["day", "reason"],
+    "customer_segments": ["country", "gender", "birth_decade"],
     "payload_schema_profile": ["path", "json_type"], "user_identity_clusters": ["login_username"],
 }
 # Names that register another job under a second name.

@@ -12,6 +12,7 @@ from millrace import sinks, sources
 from millrace.functions import messages as M
 from millrace.operators import trips as trip_ops
 from millrace.session import table_name
+from millrace.sinks import batches
 from millrace.streaming import signups as streams
 from millrace.streaming import trips as trip_streams
 
@@ -102,11 +103,11 @@ def test_hourly_counts_take_late_messages_and_count_ids_once(spark):
 def test_append_to_existing_keeps_old_rows_and_skips_replays(spark):
     ch, name = Channel(spark), table_name("users")
     existing = spark.createDataFrame([("old", None, None, None, None, None, None, None)] * 2, M.USERS_SCHEMA)
-    sinks.append_creating(existing, name, M.USERS_SCHEMA, ch.place("t"))
+    batches.create_loads_table(existing, name, M.USERS_SCHEMA, ch.place("t"))
     ch.publish([message(1, 0, user("a"))])
     for _ in range(2):
         streams.append_to_existing(ch.stream(), name, ch.place("ck")).awaitTermination()
-    assert users_of(spark.table(name)) == {"old": 2, "a": 1}
+    assert users_of(batches.read_loads(spark, name)) == {"old": 2, "a": 1}
 
 
 def test_fail_fast_stops_at_the_invalid_batch(spark):
@@ -135,8 +136,59 @@ def test_running_trip_totals_equal_the_batch_totals(spark):
         spark.createDataFrame(rows, sources.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         trip_streams.day_totals_stream(sources.stream_landed_lines(spark, landing), name,
                                        os.path.join(root, "t"), os.path.join(root, "ck")).awaitTermination()
-    got = {r.day: (r.trips, r.miles, r.fare_amount, r.total_time) for r in spark.table(name).collect()}
+    got = {r.day: (r.trips, r.miles, r.fare_amount, r.total_time) for r in trip_streams.read_day_totals(spark, name).collect()}
     batch = trip_ops.day_totals(trip_ops.valid_trips(spark.createDataFrame(all_rows, sources.LINE_SCHEMA)))
     want = {r.day: (r.miles, r.fare_amount, r.total_time) for r in batch.collect()}
     assert {d: v[1:] for d, v in got.items()} == want
     assert got["2023-01-01"][0] == 2 and got["2023-01-01"][3] == 600.0 + 86340.0
+
+
+def stop_after(monkeypatch, name):
+    """Let ``batches.<name>`` do its work once and then fail, as a crash before the commit would."""
+    real = getattr(batches, name)
+
+    def crash(*args):
+        real(*args)
+        raise RuntimeError("stopped between write and commit")
+
+    monkeypatch.setattr(batches, name, crash)
+
+
+def test_append_stopped_between_write_and_commit_has_each_row_once(spark, monkeypatch):
+    ch, name = Channel(spark), table_name("users")
+    batches.create_loads_table(spark.createDataFrame([("old",) + (None,) * 7], M.USERS_SCHEMA), name, M.USERS_SCHEMA, ch.place("t"))
+    ch.publish([message(1, 0, user("a")), message(1, 0, user("a")), message(2, 0, user("b"))])
+    with monkeypatch.context() as patch:
+        stop_after(patch, "append_batch")
+        with pytest.raises(Exception, match="stopped between"):
+            streams.append_to_existing(ch.stream(), name, ch.place("ck")).awaitTermination()
+    streams.append_to_existing(ch.stream(), name, ch.place("ck")).awaitTermination()
+    assert users_of(batches.read_loads(spark, name)) == {"old": 1, "a": 2, "b": 1}
+
+
+def test_keyed_table_stopped_between_write_and_commit_and_merged(spark, monkeypatch):
+    ch, name = Channel(spark), table_name("latest")
+
+    def run():
+        streams.latest_users(ch.stream(), name, ch.place("t"), ch.place("ck"), merge_every=2).awaitTermination()
+
+    for mid in range(5):
+        ch.publish([message(mid, mid, user("often", country=str(mid)), user(f"u{mid}"))])
+        if mid in (2, 3):
+            with monkeypatch.context() as patch:
+                stop_after(patch, "write_changes")
+                with pytest.raises(Exception, match="stopped between"):
+                    run()
+        run()
+    rows = {r.login_username: (r.country, r.signups) for r in streams.read_latest_users(spark, name).collect()}
+    assert rows == {"often": ("4", 5), **{f"u{i}": ("Norway", 1) for i in range(5)}}
+    assert spark.table(name).count() > 0
+
+
+def test_stream_counts_invalid_messages(spark):
+    ch = Channel(spark)
+    ch.publish([message(1, 0, user("a")), message(2, 0, raw=b"{bad"), message(3, 0, raw=b"")])
+    query = streams.ingest_users(ch.stream(), table_name("users"), ch.place("t"), ch.place("ck"))
+    query.awaitTermination()
+    seen = [p.observedMetrics["signup_messages"] for p in query.recentProgress if "signup_messages" in p.observedMetrics]
+    assert sum(m.messages for m in seen) == 3 and sum(m.invalid_messages for m in seen) == 2
