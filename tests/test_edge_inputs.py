@@ -14,6 +14,7 @@ from millrace.functions.trips import decimal_number, wall_clock_instant
 from millrace.operators.graph import linked_components
 from millrace.operators.profile import json_paths
 from millrace.operators.signups import classify_messages, user_elements
+from millrace.plans.trips import InvalidTripLine, append_day_table_strict
 from millrace.session import accept_repeated_keys, run_folder
 
 
@@ -78,3 +79,23 @@ def test_a_channel_in_another_format(spark):
     query = sources.stream_channel(spark, channel, file_format="orc").writeStream.format("memory").queryName(name).trigger(availableNow=True)
     query.option("checkpointLocation", run_folder(spark, name)).start().awaitTermination()
     assert spark.table(name).count() == 2
+
+
+@pytest.mark.parametrize("written, text", [
+    ("1.50", "1.5"), ("100.0", "100"), ("0042", None), ("-7", "-7"), ("1e3", "1000.0"),
+    ("12345678901234567890123456789012345678", "12345678901234567890123456789012345678"),
+    ("123456789012345678901234567890123456789012", "1.2345678901234568E41"),
+])
+def test_text_of_numbers(spark, written, text):
+    body = json.dumps({"results": [user()]}).replace('"postcode": 1', f'"postcode": {written}').encode()
+    assert [r.postcode for r in user_elements(messages(spark, body)).collect()] == ([text] if text else [])
+
+
+def test_strict_run_names_the_failing_line_and_writes_nothing(spark, tmp_path):
+    good = "1,2023-01-01 00:10:00,2023-01-01 00:20:00,,1.5,,,,,,10.0"
+    lines = spark.createDataFrame([("a.csv", 1, "header"), ("a.csv", 2, good), ("b.csv", 7, "bad")], sources.LINE_SCHEMA)
+    with pytest.raises(InvalidTripLine, match="line 7 in b.csv"):
+        append_day_table_strict(lines, "strict_days", str(tmp_path / "days"))
+    assert spark.table("strict_days").count() == 0
+    append_day_table_strict(lines.where("line_no < 7"), "strict_days", str(tmp_path / "days"))
+    assert spark.table("strict_days").count() == 1
