@@ -1,9 +1,9 @@
 """Find documents that hold benchmark items, also paraphrased or edited ones.
 
-Three-word sequences of the items are the seeds.  Common ones would lead
-almost everywhere, so of every few neighbouring sequences only the one that
-is rarest in the corpus seeds.  Seeds join passages of documents to items,
-and Smith-Waterman alignment of the words scores each such pair.
+Three-word sequences of the items are the seeds: all of them, as an edited
+copy may have kept only common ones.  Seeds join passages of documents to
+items, and Smith-Waterman alignment of the words scores each such pair.  Pairs
+that share too few words for the least score are passed over.
 """
 
 from __future__ import annotations
@@ -12,17 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import byte_slices, texts
-from millrace.llm.checked_joins import if_few
+from millrace.llm.checked_joins import if_few, if_small
 from millrace.llm.word_hashes import ngram_hashes, word_hashes
 from millrace.session import checkpoint_root
 
 SEED_WORDS = 3
-#: Neighbouring sequences of an item of which the rarest is a seed.
-WINDOW = 4
 MIN_SCORE = 0.5
 #: Slots of the filter that tasks get of all seeds: 1 MB, however many seeds there are.
 FILTER_BITS = 23
@@ -67,34 +65,19 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 def _item_grams(items: DataFrame) -> DataFrame:
-    """``item_id``, ``at`` and ``gram`` of every three-word sequence, hashed as in documents."""
+    """``item_key`` and ``gram`` of every three-word sequence, hashed as in documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 words = np.array(batch.column("item_words")[row].as_py(), np.int64).view(np.uint64)
-                grams = ngram_hashes(words, SEED_WORDS)
+                grams = np.unique(ngram_hashes(words, SEED_WORDS))
                 yield pa.RecordBatch.from_pydict({
                     "item_key": batch.column("item_key").slice(row, 1).take(pa.array([0] * len(grams), pa.int64())),
-                    "at": pa.array(np.arange(len(grams), dtype=np.int32)), "gram": pa.array(grams.view(np.int64)),
+                    "gram": pa.array(grams.view(np.int64)),
                 })
 
-    return items.select("item_key", "item_words").mapInArrow(read, "item_key long, at int, gram long")
-
-
-def rare_seeds(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """``gram`` and ``item_key`` of the sequences that are rarest in ``docs`` among their neighbours."""
-    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text", 4 << 20):
-            found, n = np.unique(_hits(batch, bits.value)[3], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": pa.array(found.view(np.int64)), "n": pa.array(n.astype(np.int64))})
-
-    seen = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    near = Window.partitionBy("item_key").orderBy("at").rowsBetween(0, WINDOW - 1)
-    rarest = grams.join(seen, "gram").withColumn("seed", F.min(F.struct("n", "at", "gram")).over(near)["gram"])
-    return rarest.select(F.col("seed").alias("gram"), "item_key").distinct()
+    return items.select("item_key", "item_words").mapInArrow(read, "item_key long, gram long")
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -125,20 +108,21 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
     """
     checkpoint_root(docs.sparkSession)
     items = _item_words(items).withColumn("item_key", F.xxhash64("item_id", "item_words")).checkpoint()
-    grams = _item_grams(items).checkpoint()
+    seeds = _item_grams(items).checkpoint()
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    seeds = rare_seeds(docs, grams).checkpoint()
     bits = docs.sparkSession.sparkContext.broadcast(_filter_of(seeds))
-    reach = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    # The longest copy that can reach the score: all words of an item and as many others as it can bear.
+    reach = int((3 - 2 * min_score) * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)) + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages: seeds less than an item apart, with an item's length on either side."""
+        """Passages: seeds less than a copy apart, with a copy's length on either side; long ones in overlapping parts."""
         for batch in byte_slices(batches, "text", 4 << 20):
             words, bounds, at, grams = _hits(batch, bits.value)
             if not len(at):
                 continue
             doc = np.searchsorted(bounds, at, side="right") - 1
-            new = np.flatnonzero((np.diff(at) > reach) | (np.diff(doc) > 0)) + 1
+            part = (at - bounds[doc]) // (8 * reach)
+            new = np.flatnonzero((np.diff(at) > reach) | (np.diff(doc) > 0) | (np.diff(part) > 0)) + 1
             first, last = np.concatenate([[0], new]), np.concatenate([new, [len(at)]])
             begin = np.maximum(at[first] - reach, bounds[doc[first]])
             end = np.minimum(at[last - 1] + SEED_WORDS + reach, bounds[doc[first] + 1])
@@ -152,15 +136,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     passages = docs.mapInArrow(cut, f"doc_id {kind}, row_key long, first_word long, words array<long>, seeds array<long>").checkpoint()
-    links = passages.select("row_key", "first_word", F.explode("seeds").alias("gram")).join(seeds, "gram")
+    links = passages.select("row_key", "first_word", F.explode("seeds").alias("gram")).join(if_few(seeds), "gram")
     pairs = links.select("row_key", "first_word", "item_key").distinct()
-    pairs = pairs.join(passages.drop("seeds").dropDuplicates(["row_key", "first_word"]), ["row_key", "first_word"]).join(items, "item_key")
+    pairs = pairs.join(passages.drop("seeds").dropDuplicates(["row_key", "first_word"]), ["row_key", "first_word"])
+    pairs = pairs.join(if_small(items, 8 * F.size("item_words") + 64), "item_key")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in range(batch.num_rows):
-                passage, item = (np.array(batch.column(name)[row].as_py(), np.int64) for name in ("words", "item_words"))
+                passage, item = (batch.column(name)[row].values.to_numpy() for name in ("words", "item_words"))
+                if np.isin(item, passage).sum() < min_score * len(item):
+                    continue
                 best, end = align(passage, item)
                 if best >= min_score * MATCH * len(item):
                     back = align(passage[:end][::-1], item[::-1])[1]

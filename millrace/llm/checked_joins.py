@@ -1,12 +1,14 @@
-"""Choose documents by a table of keys without moving their texts where the keys are few."""
+"""Join documents with a small table without moving their texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Keys that are sent to every executor at most; with 16 bytes each, 8 MB.
 SENT_KEYS = 500_000
+#: Bytes of a table with arrays that are sent to every executor at most.
+SENT_BYTES = 8 << 20
 
 
 def if_few(keys: DataFrame) -> DataFrame:
@@ -16,3 +18,12 @@ def if_few(keys: DataFrame) -> DataFrame:
     """
     few = keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS
     return F.broadcast(keys) if few else keys
+
+
+def if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark ``rows`` (a written-out table) for broadcast if ``row_bytes`` add up to ``SENT_BYTES`` at most.
+
+    For rows with arrays, whose number says little about their size.
+    """
+    small = (rows.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0) <= SENT_BYTES
+    return F.broadcast(rows) if small else rows

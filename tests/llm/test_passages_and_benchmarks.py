@@ -72,3 +72,15 @@ def test_copied_and_edited_items_are_found(spark):
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {200, 201, 202}
     assert drop_benchmark_documents(table, bench.limit(0)).count() == len(docs)
     assert drop_benchmark_documents(table.limit(0), bench).count() == 0
+
+
+def test_edited_copy_is_found_beside_a_whole_one(spark):
+    item = invented(7000, 60)
+    edited = " ".join("changed" if i % 6 == 5 else word for i, word in enumerate(item.split()))
+    # In a long text, too, whose every part holds a sequence of the item.
+    long = " ".join(f"{invented(i, 40)} {' '.join(item.split()[:3])}" for i in range(100))
+    docs = spark.createDataFrame([(1, item), (2, edited), (3, f"{long} {edited} {long}")], "doc_id long, text string")
+    found = {r.doc_id: r for r in benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert set(found) == {1, 2, 3}
+    assert found[2].score == found[3].score == (2 * 50 - 9) / 120
+    assert found[3].first_word == 4300
