@@ -213,10 +213,11 @@ def _numbered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per document: ``doc_id``, ``row_key``, ``fingerprint`` and ``component_id``.
+    """One row per document: ``doc_id``, ``row_key``, ``fingerprint``, ``component`` and ``component_id``.
 
-    ``component_id`` is the least id of all documents that chains of links
-    reach.  Equal fingerprints are one node, however many documents have them.
+    ``component`` is the least fingerprint that chains of links reach, and
+    ``component_id`` the least id of all documents they reach.  Only the first
+    tells groups apart where ids are null or repeated.  Equal fingerprints are one node, however many documents have them.
     Null and empty texts have fingerprint 0 and are linked like any other;
     null ids never name a component unless all its ids are null.  ``row_key``
     is a hash of id and text.
@@ -230,8 +231,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "component").select("fingerprint", "component_id").checkpoint()
-    return marked.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "component_id")
+    named = placed.join(names, "component").select("fingerprint", "component", "component_id").checkpoint()
+    return marked.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "component", "component_id")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
@@ -246,8 +247,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of repeated rows with that id one stays.  Columns and values stay as they are.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text")).checkpoint()
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("row_key").alias("first"))
-    copies = groups.select("component_id", "row_key").join(first, F.col("row_key") == F.col("first"), "left_anti")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row_key").alias("first"))
+    copies = groups.select("row_key").join(first, F.col("row_key") == F.col("first"), "left_anti")
     copies = copies.select(F.col("row_key").alias("_copy")).distinct().checkpoint()
     kept = docs.join(if_few(copies), F.xxhash64("doc_id", "text") == F.col("_copy"), "left_anti")
     repeated = groups.join(first, F.col("row_key") == F.col("first"), "left_semi").groupBy("row_key").count().where("count > 1")

@@ -80,3 +80,10 @@ def test_groups_of_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 12, 20, 22, 31, 32]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unlike_documents_with_null_or_repeated_ids_stay(spark):
+    rows = [(None, "first text"), (None, "second text"), (None, "SECOND text"), (1, "third text"), (1, "fourth text"), (2, "fourth TEXT"), (3, "fifth text")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.text.lower() for row in kept) == ["fifth text", "first text", "fourth text", "second text", "third text"]
+    assert {row.doc_id for row in kept} == {None, 1, 3}
