@@ -48,6 +48,22 @@ def test_texts_longer_than_a_chunk(monkeypatch):
     assert {place for place, _ in whole} == set(range(len(text) - 399))
 
 
+def test_copies_of_a_text_are_lined_up_once(spark, monkeypatch):
+    whole_anchors = repeated_passages._whole_anchors
+
+    def each_once(batches):
+        tables = list(whole_anchors(batches))
+        rows = [(r["anchor"], r["row_key"], r["begin"]) for table in tables for r in table.to_pylist()]
+        assert len(rows) == len(set(rows))
+        return iter(tables)
+
+    monkeypatch.setattr(repeated_passages, "_whole_anchors", each_once)
+    text = invented(20, 200)
+    rows = [(i, text) for i in range(50)] + [(50, f"{text[:600]} {invented(21, 100)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, repeated_passages.repeated_passage_report(docs).collect())) == plain_report(rows)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.repeated_passage_report(docs).count() == 0
