@@ -5,7 +5,7 @@ keys) are the seeds.  Text such as ``token = "..."`` or ``phone: ...`` pairs a
 label with a value; labels are the lexical patterns, values the instances.
 Labels and values score each other in turns over the whole corpus: a label is
 as good as the share of its values known or believed to be identifiers, a
-value as good as its best label.  Values of high-scoring labels are then
+value as good as the best of its other labels.  Values of high-scoring labels are then
 personal data too, whatever form they have.
 
 Everything is a built-in Spark expression; spans are found inside each row.
@@ -98,8 +98,9 @@ def trusted_labels(pairs: DataFrame, rounds: int = 3, min_score: float = 0.8, mi
 
     Returns ``label``, ``score`` and ``n_values``.  Seeds keep score 1.  In
     each round a label scores the sum of its distinct values' scores over
-    their number plus one, which holds rare labels back; a value then takes
-    its best label's score.
+    their number plus one, which holds rare labels back; a value then takes,
+    for each of its labels, the best score among the others, so that no label
+    vouches for itself.
     """
     links = pairs.where("value != ''").select("label", "value").distinct()
     links = links.withColumn("seed", F.col("value").rlike(SEED_VALUE)).checkpoint()
@@ -109,8 +110,12 @@ def trusted_labels(pairs: DataFrame, rounds: int = 3, min_score: float = 0.8, mi
         labels = scored.groupBy("label").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("label_score"), F.count(F.lit(1)).alias("n_values"))
         if n == rounds - 1:
             break
-        best = links.join(labels, "label").groupBy("value").agg(F.max("label_score").alias("best"))
-        scored = links.join(best, "value").withColumn("score", F.greatest(score, "best"))
+        rated = links.join(labels, "label")
+        best = rated.groupBy("value").agg(F.max(F.struct("label_score", "label")).alias("best"))
+        rated = rated.join(best, "value")
+        second = rated.where("label != best.label").groupBy("value").agg(F.max("label_score").alias("second"))
+        others = F.when(F.col("label") != F.col("best.label"), F.col("best.label_score")).otherwise(F.col("second"))
+        scored = rated.join(second, "value", "left").select("label", "value", F.greatest(score, others).alias("score")).checkpoint()
     return labels.where((F.col("label_score") >= min_score) & (F.col("n_values") >= min_values)).select(
         "label", F.col("label_score").alias("score"), "n_values"
     )

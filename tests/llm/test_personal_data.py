@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from millrace.llm.personal_data import mask_personal_data, personal_data_report
+from millrace.llm.personal_data import mask_personal_data, personal_data_report, trusted_labels
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -61,6 +61,14 @@ def test_labels_of_known_values_reveal_unknown_ones(spark):
     assert all(rows[i].n_labelled == 1 for i in range(30)) and rows[51].spans == rows[52].spans == ""
 
 
+def test_no_label_vouches_for_itself(spark):
+    addresses = [f"10.0.0.{i}" for i in range(45)]
+    pairs = [("server", value) for value in addresses + [f"backend-{i}" for i in range(55)]]
+    pairs += [(label, value) for label in ("host", "peer") for value in addresses + [f"machine-{i}" for i in range(8)]]
+    scores = {r.label: r.score for r in trusted_labels(spark.createDataFrame(pairs, "label string, value string")).collect()}
+    assert set(scores) == {"host", "peer"} and min(scores.values()) > 0.9
+
+
 def test_masking_keeps_everything_else(spark):
     docs = labelled_docs(spark).union(spark.createDataFrame([(60, "é a@b.cd, b@c.de"), (60, "é a@b.cd, b@c.de")], "doc_id long, text string"))
     docs = docs.withColumn("card", F.lit(1))
