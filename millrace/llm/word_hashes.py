@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
@@ -12,16 +10,18 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)]) & (np.arange(256) != 0)
 
 
-@lru_cache(maxsize=4)
+#: Powers of the factor and of its inverse modulo 2^64, as many as the longest input so far took.
+_POWERS = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the factor and of its inverse modulo 2^64."""
-    inverse = pow(_FACTOR, -1, 1 << 64)
-    both = []
-    for base in (_FACTOR, inverse):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+    """At least ``size`` powers of the factor and of its inverse; one table serves inputs of all sizes."""
+    if len(_POWERS[0]) < size:
+        for i, base in enumerate((_FACTOR, pow(_FACTOR, -1, 1 << 64))):
+            steps = np.full((size | 0xFFFFF) + 1, base, np.uint64)
+            steps[0] = 1
+            _POWERS[i] = np.multiply.accumulate(steps, out=steps)
+    return _POWERS[0], _POWERS[1]
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -33,9 +33,10 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     is_word = _WORD_BYTES[data]
     edges = np.flatnonzero(np.diff(is_word.view(np.int8), prepend=0, append=0))
     begins, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers(1 << int(len(data)).bit_length())
+    powers, inverse = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * powers[: len(data)], out=sums[1:])
+    np.multiply(data, powers[: len(data)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     hashes = (sums[ends] - sums[begins]) * inverse[begins]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * _MIX
     bounds = np.cumsum([0, *[len(text) + 1 for text in encoded]])
