@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.checked_joins import if_few
+from millrace.llm.checked_joins import if_small
 from millrace.operators.fence import computed_once
 from millrace.session import checkpoint_root
 
@@ -183,6 +183,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     rest = F.aggregate("_marks", start, mask, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    masked = keyed.join(if_few(marked), F.col("_row_key") == F.col("row_key"), "left")
+    small = if_small(marked, 64 * F.size("_marks") + 64)
+    masked = keyed.join(small, F.col("_row_key") == F.col("row_key"), "left")
     text = F.when(F.col("_marks").isNull(), F.col("text")).otherwise(rest)
     return masked.select(*[text.alias("text") if name == "text" else F.col(f"`{name}`") for name in names])

@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from millrace.llm import checked_joins
 from millrace.llm.personal_data import mask_personal_data, personal_data_report, trusted_labels
 
 FORMS = {
@@ -79,3 +80,12 @@ def test_masking_keeps_everything_else(spark):
     assert texts[50] == 'now api_key = "[labelled]", Note: something'
     assert texts[51] is None and texts[52] == ""
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_many_spans_in_few_documents_are_not_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{i}.1.1.1 and " * 40) for i in range(3)], "doc_id long, text string")
+    monkeypatch.setattr(checked_joins, "SENT_BYTES", 5_000)
+    masked = mask_personal_data(docs)
+    assert "strategy=broadcast" not in masked._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.text for r in masked.collect()} == {"[ip] and " * 40}
+    assert "strategy=broadcast" in mask_personal_data(docs.limit(1))._jdf.queryExecution().optimizedPlan().toString()
