@@ -1,8 +1,8 @@
 """Ready-to-run corpus jobs over a folder of input tables.
 
 Each takes ``(spark, folder)``, where ``folder`` holds ``documents``,
-``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``, and returns a
-DataFrame with one row per document or page unless it says otherwise.
+``pages``, ``benchmark``, ``labels`` and ``embeddings`` as ``<name>.parquet``, and returns a
+DataFrame with one row per document, page or vector unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from millrace.llm.repeated_passages import repeated_passage_report
 from millrace.llm.simhash import near_duplicate_report
 from millrace.llm.source_mix import mix_report
 from millrace.llm.token_counts import with_token_counts
+from millrace.llm.vector_codes import vector_code_report
 from millrace.sources import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -82,3 +83,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
     return quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as 16 bytes, one per part, and what the compression costs."""
+    return vector_code_report(read_table(spark, folder, "embeddings"))
