@@ -26,7 +26,7 @@ from millrace.operators.joins import cogroup_by_key
 from millrace.operators.profile import column_profile, json_paths
 from millrace.operators.trips import ranked
 from millrace.session import checkpoint_root, run_folder, table_name
-from millrace.sinks import batches
+from millrace.sinks import batches, compaction, erasure
 from millrace.streaming import signups as stream_jobs
 
 USER_COLUMNS = list(M.USER_COLUMNS)
@@ -163,6 +163,20 @@ def signup_users_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*stream_jobs.USERS_FOLDER_COLUMNS)
 
 
+def merge_users_folder(spark: SparkSession, table: str, location: str, root: str) -> DataFrame:
+    """Merge the small files of a dated users folder; return rows and files before and after per publish date.
+
+    ``table`` and ``location`` are those of the stream that writes the folder.
+    Read the rows through :func:`millrace.sinks.compaction.read_merged`.
+    """
+    before = compaction.file_report(spark, table, location, root, "publish_date").select("publish_date", F.col("files").alias("files_before"))
+    checkpoint_root(spark)
+    before = before.checkpoint()
+    compaction.merge_small_files(spark, table, location, root, "publish_date")
+    after = compaction.file_report(spark, table, location, root, "publish_date")
+    return after.join(before, "publish_date").select("publish_date", "rows", "files_before", F.col("files").alias("files_after"))
+
+
 def message_archive_once(spark: SparkSession, folder: str) -> DataFrame:
     """Archive each message id once, partitioned by UTC publish date."""
     run = run_folder(spark, "message_archive_once")
@@ -265,6 +279,26 @@ def users_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("in_messages") != F.col("in_table"))
 
 
+def user_erasure(spark: SparkSession, folder: str, username: str = "qa_signup_bot") -> DataFrame:
+    """Erase one person from the users table and the message archive; return the archive afterwards.
+
+    ``erased`` says how many of a message's users were removed.  Everybody
+    else's rows and data stay as they were.
+    """
+    users, _ = _users_table_from(sources.site_users(spark, folder), "user_erasure")
+    archive = table_name("message_archive")
+    once = sources.signup_messages(spark, folder).dropDuplicates(["message_id"])
+    sinks.append_creating(
+        once.withColumn("publish_date", utc_date(F.col("publish_time"))), archive, stream_jobs.ARCHIVE_SCHEMA,
+        os.path.join(run_folder(spark, "user_erasure"), "archive"), partition_by=("publish_date",),
+    )
+    erasure.erase_from_users(spark, users, username)
+    erased = erasure.erase_from_archive(spark, archive, username)
+    return spark.table(archive).join(erased, "message_id", "left").select(
+        "message_id", "publish_time", "payload", F.coalesce("erased", F.lit(0)).cast("bigint").alias("erased")
+    )
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, and those new since the last table, per country, gender and birth decade.
 

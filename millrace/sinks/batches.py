@@ -26,7 +26,8 @@ LOAD = "load"
 BATCH = "batch_id"
 
 
-def _overwrite_partition(rows: DataFrame, name: str, column: str, value: str) -> None:
+def overwrite_partition(rows: DataFrame, name: str, column: str, value: str) -> None:
+    """Replace one partition, given as an SQL literal, by ``rows``, which lack its column."""
     spark = rows.sparkSession
     columns = [c for c in spark.table(name).columns if c != column]
     spark.sql(
@@ -39,13 +40,13 @@ def create_loads_table(rows: DataFrame, name: str, schema: str, location: str) -
     """Create a table for :func:`append_batch` that holds ``rows`` to begin with."""
     spark = rows.sparkSession
     create_table_if_missing(spark, name, f"{schema}, {LOAD} STRING", location, partition_by=(LOAD,))
-    _overwrite_partition(rows, name, LOAD, "'initial'")
+    overwrite_partition(rows, name, LOAD, "'initial'")
 
 
 def append_batch(batch: DataFrame, name: str, batch_id: int, checkpoint: str) -> None:
     """Add one micro-batch of the stream with this ``checkpoint`` folder to a table."""
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-    _overwrite_partition(batch, name, LOAD, f"'{stream}-{batch_id}'")
+    overwrite_partition(batch, name, LOAD, f"'{stream}-{batch_id}'")
 
 
 def read_loads(spark: SparkSession, name: str) -> DataFrame:
@@ -63,7 +64,7 @@ def create_keyed_table(spark: SparkSession, name: str, schema: str, root: str) -
 
 def write_changes(batch: DataFrame, name: str, batch_id: int) -> None:
     """Store the new rows of the keys that a micro-batch changed."""
-    _overwrite_partition(batch, f"{name}_changes", BATCH, str(batch_id))
+    overwrite_partition(batch, f"{name}_changes", BATCH, str(batch_id))
 
 
 def _newest_rows(spark: SparkSession, name: str, keys: list[str], before: int | None = None) -> DataFrame:
