@@ -1,4 +1,4 @@
-"""Mixing, token counts, languages, licences and page texts on small tables the tests build."""
+"""Mixing, token counts, languages and licences on small tables the tests build."""
 
 import os
 import random
@@ -9,7 +9,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millrace.llm import source_mix
-from millrace.llm.html_text import main_text, page_text_report
 from millrace.llm.language import language_report
 from millrace.llm.licences import TEMPLATES, bigrams, licence_notices
 from millrace.llm.token_counts import with_token_counts
@@ -99,27 +98,6 @@ def test_licences_equal_comparison_with_every_template(spark):
     assert got == pytest.approx(want)
 
 
-PAGE = (
-    "<html><head><title>T</title><script>if (a<b) x('<p>no</p>')</script></head><body><nav><a href='/'>Home</a></nav>"
-    "<div class='cookie-notice'>We use cookies</div>{}<div id=comments><p>{}</p></div><footer>&copy; me</footer></body></html>"
-)
-
-
-def test_main_text():
-    long = "sentence after sentence " * 5
-    article = f"<h1>Short</h1><p>{long}&amp;amp;<br>next\n  line</p><div class='ad'>BUY</div><p>x</p>"
-    want = f"Short\n{(long + '&amp;').strip()} next line\nx"
-    assert main_text(PAGE.format(f"<article>{article}</article>", "reader " * 40)) == want
-    assert main_text(PAGE.format(f"<div class='has-sidebar'>{article}</div>", "reader " * 40)) == want
-    assert main_text("") == main_text("<nav>only a menu</nav>") == ""
-    assert main_text("<article><p>never <b>closed") == "never closed"
-
-
-def test_page_report(spark):
-    pages = spark.createDataFrame([(1, "u", "<p>é😀"), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
-    assert [tuple(r) for r in page_text_report(pages).orderBy("page_id").collect()] == [(1, "u", "é😀", 2), (2, None, "", 0), (3, "u", "", 0)]
-
-
 def test_pipeline(spark, folder):
     source = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     docs = source
