@@ -1,135 +1,195 @@
-"""Find licence notices in documents by word bigrams.
-
-Each line is compared with licence templates by the Dice coefficient of their
-word bigrams: twice the shared bigrams over the sum of both counts.  With a
-and b bigrams the coefficient is at most 2 min(a, b) / (a + b), so templates
-too short or too long for a line are never compared with it.  Notices that
-run over several lines are found as the lines they consist of.
+"""Find licence texts, headers and notices in documents by word bigrams.
+
+Whole published texts are the templates.  A document is cut into its lines and
+sentences, and runs of them are joined and compared with a template by the Dice
+coefficient of their word bigrams: twice the shared bigrams over the sum of
+both counts.  A run that reaches the coefficient d shares at least d / (2 - d)
+of a template's bigrams and has at most (2 - d) / d times as many, so a sliding
+count of shared bigrams finds the only places where runs need comparing, and
+runs too short or too long for a template never are.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import byte_slices, texts
+from millrace.llm.licence_texts import NOTICES, WHOLE_TEXTS
 
 MIN_DICE = 0.8
-
-# Notices as licences and their stewards recommend them, by SPDX identifier.
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("Apache-2.0", 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction.'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("BSD", "Released under the BSD License."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-)
+TEMPLATES = WHOLE_TEXTS + NOTICES
 
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-#: Where one notice ends and the next may begin, if not at the end of a line.
-SENTENCE = re.compile(r"(?<=[.;:!?])\s+")
+#: Where a notice may begin or end.
+BOUNDARY = re.compile(r"\n|(?<=[.;:!?])[^\S\n]+")
 
 
-def bigrams(text: str) -> Counter:
-    """Pairs of neighbouring words, lower-cased, without punctuation; the ends count as words."""
-    words = ["^", *WORD.findall(text.lower()), "$"]
-    return Counter(zip(words, words[1:])) if len(words) > 2 else Counter()
+class Match(NamedTuple):
+    """A run of units that is close to a template, by the numbers of its first unit and the one after its last."""
 
+    shared: int
+    dice: float
+    licence: str
+    first: int
+    end: int
 
-def _marks(text: str, min_dice: float) -> set[str]:
-    """Words of which every text within reach of this template has at least one.
 
-    With a coefficient of d, a text shares at least d / (2 - d) of a
-    template's bigrams.  A word that is missing takes two of them along, so of
-    enough words that don't stand next to each other one must be there.
-    """
-    words = WORD.findall(text.lower())
-    missing = (len(words) + 1) * (1 - min_dice / (2 - min_dice))
-    taken: list[int] = []
-    for i in sorted(range(len(words)), key=lambda i: -len(words[i])):
-        if 2 * len(taken) <= missing and not {i - 1, i + 1} & set(taken):
-            taken.append(i)
-    return {words[i] for i in taken} if 2 * len(taken) > missing else set(words)
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text.lower())
+
+
+def bigrams(words: list[str]) -> Counter:
+    """Pairs of neighbouring words."""
+    return Counter(zip(words, words[1:]))
+
+
+def units_of(text: str) -> list[tuple[int, int]]:
+    """Where each line or sentence of the text begins and ends."""
+    cuts = [0, *(at for cut in BOUNDARY.finditer(text) for at in cut.span()), len(text)]
+    return [(begin, end) for begin, end in zip(cuts[::2], cuts[1::2]) if begin < end]
+
+
+class Template:
+    """A licence text with its bigrams and the bounds that they put on any run close to it."""
+
+    def __init__(self, licence: str, text: str, min_dice: float):
+        self.licence, self.grams = licence, bigrams(words_of(text))
+        self.size = self.grams.total()
+        self.min_shared = math.ceil(self.size * min_dice / (2 - min_dice) - 1e-9)
+        self.max_size = int(self.size * (2 - min_dice) / min_dice + 1e-9)
+
+    def dense_places(self, hits: list[int]) -> Iterator[tuple[int, int]]:
+        """Stretches of bigrams wherein enough of them, at ``hits``, lie close enough together."""
+        begin = end = None
+        for first, last in zip(hits, hits[self.min_shared - 1:]):
+            if last - first < self.max_size:
+                if begin is not None and first > end:
+                    yield begin, end
+                    begin = None
+                begin, end = first if begin is None else begin, last
+        if begin is not None:
+            yield begin, end
 
 
-class Templates:
-    """Licence templates, sorted by size so that bounds on the size select a range."""
+class LicenceFinder:
+    """Compares texts with all templates."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]], min_dice: float):
-        templates = tuple(templates)
+    def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE):
         self.min_dice = min_dice
-        self.known = sorted(((sum(grams.values()), name, grams) for name, text in templates for grams in [bigrams(text)]), key=lambda x: x[:2])
-        self.rare = {gram for _, _, grams in self.known for gram in grams}
-        self.marks = sorted({mark for _, text in templates for mark in _marks(text, min_dice)})
+        self.templates = [Template(licence, text, min_dice) for licence, text in templates]
+        self.holders: dict[tuple[str, str], list[Template]] = defaultdict(list)
+        for template in self.templates:
+            for gram in template.grams:
+                self.holders[gram].append(template)
+        self.marks = self._marks()
+
+    def _marks(self) -> list[str]:
+        """Words of which every text within reach of a template has at least one.
+
+        A word that is missing takes both its bigrams along.  So of enough
+        words that don't stand next to each other, one must be there.
+        """
+        frequent = Counter(word for template in self.templates for word in {word for gram in template.grams for word in gram})
+        marks: set[str] = set()
+        for template in self.templates:
+            lost: set[tuple[str, str]] = set()
+            for word in sorted({word for gram in template.grams for word in gram}, key=lambda word: (word not in marks, len(word) < 6, -frequent[word], word)):
+                if template.size - sum(template.grams[gram] for gram in lost) < template.min_shared:
+                    break
+                lost |= {gram for gram in template.grams if word in gram}
+                marks.add(word)
+        return sorted(mark for mark in marks if not any(other in mark for other in marks if other != mark))
 
     def may_match(self, text: str) -> bool:
-        """False only if every part of the text is out of every template's reach."""
+        """False only if the text is out of every template's reach."""
         lowered = text.lower()
         return any(mark in lowered for mark in self.marks)
 
-    def best(self, text: str) -> tuple[str, float] | None:
-        """The most similar template's licence and the coefficient, if it is high enough."""
-        grams = bigrams(text)
-        size, found = sum(grams.values()), None
-        shared = sum(n for gram, n in grams.items() if gram in self.rare)
-        if not size or 2 * shared < self.min_dice * size:
-            return None
-        for other, name, template in self.known:
-            if 2 * min(size, other) < self.min_dice * (size + other):
+    def matches(self, text: str) -> list[tuple[Match, int, int]]:
+        """The runs closest to a template, none overlapping another, and where each begins and ends in the text.
+
+        Of runs that overlap, the one that shares most bigrams counts.
+        """
+        if not self.may_match(text):
+            return []
+        units = units_of(text)
+        words: list[str] = []
+        begins = []
+        for begin, end in units:
+            begins.append(len(words))
+            words += words_of(text[begin:end])
+        begins.append(len(words))
+        hits: dict[int, list[int]] = defaultdict(list)
+        for at, gram in enumerate(zip(words, words[1:])):
+            for template in self.holders.get(gram, ()):
+                hits[id(template)].append(at)
+        found = [match for template in self.templates for match in self._runs(template, hits[id(template)], words, begins)]
+        taken: set[int] = set()
+        chosen = []
+        for match in sorted(found, key=lambda m: (-m.shared, -m.dice, m.first, m.end, m.licence)):
+            run = range(match.first, match.end)
+            if taken.isdisjoint(run):
+                taken.update(run)
+                chosen.append((match, units[match.first][0], units[match.end - 1][1]))
+        return sorted(chosen, key=lambda found: found[1])
+
+    def _runs(self, template: Template, hits: list[int], words: list[str], begins: list[int]) -> Iterator[Match]:
+        """For each unit in a dense place, the closest run that begins with it."""
+        unit = 0
+        for low, high in template.dense_places(hits):
+            while begins[unit + 1] <= low:
+                unit += 1
+            first = unit
+            while first < len(begins) - 1 and begins[first] <= high:
+                best = self._closest(template, first, words, begins)
+                if best:
+                    yield best
+                first += 1
+            unit = max(unit, first - 1)
+
+    def _closest(self, template: Template, first: int, words: list[str], begins: list[int]) -> Match | None:
+        best, shared, at = None, 0, begins[first]
+        seen: Counter[tuple[str, str]] = Counter()
+        for end in range(first + 1, len(begins)):
+            if begins[end] == begins[end - 1]:
                 continue
-            dice = 2 * sum(min(n, template[gram]) for gram, n in grams.items() if gram in template) / (size + other)
-            if dice >= self.min_dice and (found is None or dice > found[1]):
-                found = name, dice
-        return found
+            size = begins[end] - begins[first] - 1
+            if size > template.max_size:
+                break
+            for gram in zip(words[at: begins[end]], words[at + 1: begins[end]]):
+                seen[gram] += 1
+                shared += seen[gram] <= template.grams[gram]
+            at = begins[end] - 1
+            dice = 2 * shared / (size + template.size)
+            if dice >= self.min_dice and (best is None or dice > best.dice):
+                best = Match(shared, dice, template.licence, first, end)
+        return best
 
 
 def licence_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """One row per notice: ``doc_id``, ``line_no`` (from 1), ``licence``, ``dice`` and ``notice``.
+    """One row per licence text or notice: ``doc_id``, ``line_no`` (from 1), ``licence``, ``dice`` and ``notice``.
 
-    A line counts as a whole; if it matches no template, its sentences are
-    tried one by one.  Null and empty texts have no notices, repeated rows
-    give theirs again, and ties go to the shorter template.
+    Texts may be wrapped, commented out or on one line.  Null and empty texts
+    have no notices, repeated rows give theirs again, an empty table gives none.
     """
     templates = tuple(templates)
     schema = docs.select("doc_id").schema.simpleString()[7:-1] + ", line_no int, licence string, dice double, notice string"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Templates(templates, min_dice)
+        finder = LicenceFinder(templates, min_dice)
         for batch in byte_slices(batches, "text", 4 << 20):
-            rows = []
-            for i, text in enumerate(texts(batch, "text")):
-                if not known.may_match(text):
-                    continue
-                for line_no, line in enumerate(text.split("\n"), 1):
-                    if not known.may_match(line):
-                        continue
-                    whole = known.best(line)
-                    for part in [line] if whole else SENTENCE.split(line):
-                        match = whole or known.best(part)
-                        if match:
-                            rows.append((i, line_no, *match, part))
+            rows = [
+                (i, text.count("\n", 0, begin) + 1, match.licence, match.dice, text[begin:end])
+                for i, text in enumerate(texts(batch, "text")) for match, begin, end in finder.matches(text)
+            ]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(columns[0], pa.int64())),

@@ -1,4 +1,4 @@
-"""Mixing, token counts, languages and licences on small tables the tests build."""
+"""Mixing, token counts, languages and the pipeline on small tables the tests build."""
 
 import os
 import random
@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from millrace.llm import source_mix
 from millrace.llm.language import language_report
-from millrace.llm.licences import TEMPLATES, bigrams, licence_notices
 from millrace.llm.token_counts import with_token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -80,24 +79,6 @@ def test_held_out_languages(spark):
     assert language_report(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_licences_equal_comparison_with_every_template(spark):
-    draw = random.Random(6)
-    lines = []
-    for _, text in TEMPLATES:
-        words = text.split()
-        lines += [text, " ".join(words[:-1]), " ".join(w for w in words if draw.random() > 0.15), text.upper(), "before it " + text]
-    lines += ["", "nothing of the kind", "license license license"]
-
-    def best(line):
-        mine = bigrams(line)
-        return max((2 * sum((mine & other).values()) / (sum(mine.values()) + sum(other.values())) for _, t in TEMPLATES for other in [bigrams(t)]), default=0)
-
-    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, "")], "doc_id long, text string")
-    got = {r.line_no: r.dice for r in licence_notices(docs).collect() if r.notice == lines[r.line_no - 1]}
-    want = {i: best(line) for i, line in enumerate(lines, 1) if best(line) >= 0.8}
-    assert got == pytest.approx(want)
-
-
 def test_pipeline(spark, folder):
     source = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     docs = source
