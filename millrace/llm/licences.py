@@ -66,15 +66,25 @@ class Template:
         self.min_shared = math.ceil(self.size * min_dice / (2 - min_dice) - 1e-9)
         self.max_size = int(self.size * (2 - min_dice) / min_dice + 1e-9)
 
-    def dense_places(self, hits: list[int]) -> Iterator[tuple[int, int]]:
-        """Stretches of bigrams wherein enough of them, at ``hits``, lie close enough together."""
+    def dense_places(self, hits: list[int], words: list[str]) -> Iterator[tuple[int, int]]:
+        """Stretches of bigrams wherein runs of the largest size share enough of them; ``hits`` are the places of shared ones."""
+        seen: Counter[tuple[str, str]] = Counter()
+        shared = oldest = 0
         begin = end = None
-        for first, last in zip(hits, hits[self.min_shared - 1:]):
-            if last - first < self.max_size:
-                if begin is not None and first > end:
+        for at in hits:
+            gram = words[at], words[at + 1]
+            seen[gram] += 1
+            shared += seen[gram] <= self.grams[gram]
+            while at - hits[oldest] >= self.max_size:
+                gone = words[hits[oldest]], words[hits[oldest] + 1]
+                shared -= seen[gone] <= self.grams[gone]
+                seen[gone] -= 1
+                oldest += 1
+            if shared >= self.min_shared:
+                if begin is not None and hits[oldest] > end:
                     yield begin, end
                     begin = None
-                begin, end = first if begin is None else begin, last
+                begin, end = hits[oldest] if begin is None else begin, at
         if begin is not None:
             yield begin, end
 
@@ -144,7 +154,7 @@ class LicenceFinder:
     def _runs(self, template: Template, hits: list[int], words: list[str], begins: list[int]) -> Iterator[Match]:
         """For each unit in a dense place, the closest run that begins with it."""
         unit = 0
-        for low, high in template.dense_places(hits):
+        for low, high in template.dense_places(hits, words):
             while begins[unit + 1] <= low:
                 unit += 1
             first = unit
