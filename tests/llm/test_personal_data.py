@@ -5,11 +5,12 @@ All names, numbers and keys here are made up for the tests.
 
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from millrace.llm import checked_joins
-from millrace.llm.personal_data import mask_personal_data, personal_data_report, trusted_labels
+from millrace.llm.personal_data import mask_personal_data, personal_data_report, trusted_patterns
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,7 +67,8 @@ def test_no_label_vouches_for_itself(spark):
     addresses = [f"10.0.0.{i}" for i in range(45)]
     pairs = [("server", value) for value in addresses + [f"backend-{i}" for i in range(55)]]
     pairs += [(label, value) for label in ("host", "peer") for value in addresses + [f"machine-{i}" for i in range(8)]]
-    scores = {r.label: r.score for r in trusted_labels(spark.createDataFrame(pairs, "label string, value string")).collect()}
+    rows = spark.createDataFrame(pairs, "pattern string, value string").withColumn("context", F.col("pattern"))
+    scores = {r.pattern: r.score for r in trusted_patterns(rows).collect()}
     assert set(scores) == {"host", "peer"} and min(scores.values()) > 0.9
 
 
@@ -82,6 +84,29 @@ def test_masking_keeps_everything_else(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_contexts_in_running_text_and_quoted_keys(spark):
+    """Seeds in like contexts reveal a short number, a key in JSON and a value after a very long label."""
+    label = "the_" * 20 + "secret"
+    names = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal"]
+    key = lambda i: hashlib.md5(str(i).encode()).hexdigest()
+    docs = [(i, f'Please call {name} on +1 555 010 00{i}{i} by 5 May. {{"api_key": "{key(i)}", "size": "{i}"}} {label}: {key(i + 50)}') for i, name in enumerate(names)]
+    docs += [(100, "Then call Dana on 555 0142, or on 7 June."), (101, '{"api_key": "k7", "size": "k7"}'), (102, f"{label}=ab1 and size: ab1")]
+    rows = {r.doc_id: r for r in personal_data_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    found = lambda i: [docs[i - 100 + len(names)][1][int(a):int(b)] for _, a, b in (span.split(":") for span in rows[i].spans.split(","))]
+    assert found(100) == ["555 0142"] and found(101) == ["k7"] and found(102) == ["ab1"]
+
+
+def test_time_grows_with_the_matches(spark):
+    def seconds(n):
+        docs = spark.createDataFrame([(1, "é 10.0.0.1, " * n)], "doc_id long, text string")
+        start = time.monotonic()
+        assert mask_personal_data(docs).first().text == "é [ip], " * n
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(100_000) < 60
+
+
 def test_many_spans_in_few_documents_are_not_broadcast(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"{i}.1.1.1 and " * 40) for i in range(3)], "doc_id long, text string")
     monkeypatch.setattr(checked_joins, "SENT_BYTES", 5_000)
