@@ -112,17 +112,6 @@ def repeated_windows(groups: np.ndarray, leads: np.ndarray, strings: list[bytes]
         yield from zip(found.tolist(), (column - margin + leads[found]).tolist())
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by anchor, text and place, each piece once however many copies of its text there are."""
-    last = None
-    for batch in batches:
-        if batch.num_rows:
-            rows = np.stack([batch.column(name).to_numpy() for name in ("anchor", "row_key", "begin")], axis=1)
-            new = np.concatenate([[last is None or (rows[0] != last).any()], (rows[1:] != rows[:-1]).any(axis=1)])
-            last = rows[-1]
-            yield batch if new.all() else batch.filter(pa.array(new))
-
-
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by anchor, many anchors at once but all rows of each together."""
     waiting: list[pa.RecordBatch] = []
@@ -177,18 +166,14 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     around = strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
     rivals = strings.join(around, "anchor").select("piece.*", "anchor", (F.col("copies") == 1).alias("alone"), (F.col("n") > BUSY_ANCHOR).alias("busy"))
     wanted = rivals.groupBy("row_key").agg(F.collect_list(F.struct("begin", "windows", "lead", "anchor", "alone", "busy")).alias("pieces"))
-    sources = docs.join(wanted, "row_key").select("row_key", "text", "pieces")
+    # One copy of each text stands for all; tasks drop their other copies before the texts move.
+    sources = docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces with their bytes; of equal texts in a task only the first one's, as one stands for all."""
-        done: set[int] = set()
+        """Pieces with their bytes."""
         for batch in byte_slices(batches, "text", 1 << 20):
             rows = []
             for key, text, found in zip(batch.column("row_key").to_pylist(), texts(batch, "text"), batch.column("pieces").to_pylist()):
-                if key in done:
-                    continue
-                if not any(piece["alone"] for piece in found):  # else there is no other copy
-                    done.add(key)
                 data = text.encode("utf-8", "replace")
                 rows += [{"row_key": key, **piece, "content": data[piece["begin"]: piece["begin"] + piece["windows"] + passage - 1]} for piece in found]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
@@ -199,7 +184,7 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     contents = sources.mapInArrow(read, "row_key long, begin long, lead int, anchor long, alone boolean, busy boolean, content binary")
 
     def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_anchors(_without_copies(batches)):
+        for rows in _whole_anchors(batches):
             places: dict[int, list[int]] = {}
             groups = np.unique(rows.column("anchor").to_numpy(), return_inverse=True)[1]
             for row, at in repeated_windows(groups, rows.column("lead").to_numpy(), rows.column("content").to_pylist(), passage):
@@ -217,7 +202,7 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pydict(dict(zip(("row_key", "start", "alone", "window"), map(pa.array, zip(*rows)))))
 
-    dealt = contents.where("not busy").repartition("anchor").sortWithinPartitions("anchor", "row_key", "begin")
+    dealt = contents.where("not busy").repartition("anchor").sortWithinPartitions("anchor")
     lined_up = dealt.mapInArrow(line_up, "row_key long, start long, end long")
     ranges = copied.union(lined_up)
     if around.where(F.col("n") > BUSY_ANCHOR).limit(1).count():
