@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys that are sent to every executor at most; with 16 bytes each, 8 MB.
+#: Keys that are sent to every executor at most; with 32 bytes each, 16 MB.
 SENT_KEYS = 500_000
 #: Bytes of a table with arrays that are sent to every executor at most.
 SENT_BYTES = 8 << 20

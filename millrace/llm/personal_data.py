@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.array_scans import bind, running
 from millrace.llm.checked_joins import if_small
+from millrace.llm.row_keys import row_key
 from millrace.operators.fence import computed_once
 from millrace.session import checkpoint_root
 
@@ -184,11 +185,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def row_key() -> Column:
-    """Equal for rows with the same id and text; two hashes, as one would give different texts of a large corpus the same key."""
-    return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "text", "doc_id").alias("b"))
-
-
 def span_digest(*kinds: str) -> Column:
     """``kind:start:end`` of all spans of these kinds, comma-joined."""
     return F.array_join(F.concat(*[

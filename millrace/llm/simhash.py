@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrow_text import byte_slices, texts, with_columns
 from millrace.llm.checked_joins import if_few
 from millrace.llm.components import least_reachable
+from millrace.llm.row_keys import row_key
 from millrace.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -223,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     is a hash of id and text.
     """
     checkpoint_root(docs.sparkSession)
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     marked = with_fingerprint(keyed, "text", shingle_words).checkpoint()
     codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     stars = least_reachable(near_links(codes, max_distance))
@@ -250,8 +251,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row_key").alias("first"))
     copies = groups.select("row_key").join(first, F.col("row_key") == F.col("first"), "left_anti")
     copies = copies.select(F.col("row_key").alias("_copy")).distinct().checkpoint()
-    kept = docs.join(if_few(copies), F.xxhash64("doc_id", "text") == F.col("_copy"), "left_anti")
+    kept = docs.join(if_few(copies), row_key() == F.col("_copy"), "left_anti")
     repeated = groups.join(first, F.col("row_key") == F.col("first"), "left_semi").groupBy("row_key").count().where("count > 1")
     if repeated.limit(1).count():
-        kept = kept.withColumn("_row_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_row_key"]).drop("_row_key")
+        kept = kept.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")
     return kept

@@ -43,11 +43,16 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes ^ (hashes >> np.uint64(29)), np.searchsorted(begins, bounds)
 
 
+def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams with one more word each; ``grams`` of zeros have none yet."""
+    mixed = (grams ^ words) * np.uint64(_FACTOR)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of the n-gram that begins at each word; the last ``size - 1`` words have none."""
     n = max(0, len(words) - size + 1)
     mixed = np.zeros(n, np.uint64)
     for i in range(size):
-        mixed = (mixed ^ words[i: i + n]) * np.uint64(_FACTOR)
-        mixed ^= mixed >> np.uint64(32)
+        mixed = longer(mixed, words[i: i + n])
     return mixed

@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 
-from millrace.llm import repeated_passages
+from millrace.llm import benchmark_overlap, repeated_passages
 from millrace.llm.benchmark_overlap import benchmark_matches, drop_benchmark_documents
+from millrace.llm.word_hashes import word_hashes
 
 
 def plain_report(rows, size=400):
@@ -100,3 +101,36 @@ def test_edited_copy_is_found_beside_a_whole_one(spark):
     assert set(found) == {1, 2, 3}
     assert found[2].score == found[3].score == (2 * 50 - 9) / 120
     assert found[3].first_word == 4300
+
+
+def test_recall_of_edited_copies_against_full_alignment(spark):
+    """Copies with up to half of their words edited, among items that begin with the same phrase."""
+    draw = random.Random(11)
+    phrase = "which of the following statements about the text is true"
+    items = [(i, f"{phrase} {invented(i + 2000, draw.randint(15, 40))}") for i in range(40)] + [(40, invented(3000, 3000))]
+    docs = []
+    for i in range(400):
+        words = []
+        for word in items[i % 41][1].split():
+            edit, rate = draw.random(), (i % 10) / 18
+            words += [] if edit < rate / 4 else [word, "more"] if edit < rate / 2 else ["other"] if edit < rate else [word]
+        docs.append((i, f"{invented(i + 4000, 60)} {' '.join(words)} {phrase} {invented(i + 5000, 60)}"))
+    hashes = lambda texts: (lambda words, bounds: [words[a:b] for a, b in zip(bounds, bounds[1:])])(*word_hashes(texts))
+    passages, wanted = hashes([text for _, text in docs]), hashes([text for _, text in items])
+    close = {(i, j) for i, passage in enumerate(passages) for j, item in enumerate(wanted[:40]) if benchmark_overlap.align(passage, item)[0] >= len(item)}
+    close |= {(i, 40) for i in range(40, 400, 41) if benchmark_overlap.align(passages[i], wanted[40])[0] >= 3000}
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert found <= close and len(found) >= 0.9 * len(close) and len(close) > 250
+
+
+def test_no_seed_is_in_many_items(spark):
+    rows = [(i, 64, [*range(12), *range(100 * i + 100, 100 * i + 110)]) for i in range(30)] + [(i, 64, list(range(50, 60))) for i in range(100, 120)]
+    seeds = benchmark_overlap._item_seeds(spark.createDataFrame(rows, "item_key long, reach long, item_words array<long>")).collect()
+    items = {}
+    for seed in seeds:
+        items.setdefault(seed.gram, set()).add(seed.item_key)
+    shared = [held for held in items.values() if len(held) > benchmark_overlap.RARE]
+    # Only items that are alike as a whole keep common seeds.
+    assert shared and all(min(held) >= 100 for held in shared)
+    assert {seed.item_key for seed in seeds} == {row[0] for row in rows}
