@@ -16,8 +16,12 @@ def if_few(keys: DataFrame) -> DataFrame:
 
     Beyond ``SENT_KEYS`` rows Spark joins by shuffling, with the same result.
     """
-    few = keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS
-    return F.broadcast(keys) if few else keys
+    return F.broadcast(keys) if are_few(keys) else keys
+
+
+def are_few(keys: DataFrame) -> bool:
+    """Whether ``keys`` (a written-out table of narrow rows) may be sent to every executor."""
+    return keys.limit(SENT_KEYS + 1).count() <= SENT_KEYS
 
 
 def if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:

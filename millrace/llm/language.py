@@ -120,19 +120,20 @@ def learn_languages(
     """Learn filters from ``text`` and ``lang``; rows with a null in either are left out.
 
     Each language is learned from about ``sample_bytes`` of text: whole
-    documents, chosen by the hash of their text, so that the same table gives
-    the same filters.  Spark sums the n-gram counts; an n-gram belongs to a
+    documents, one at least, chosen by the hash of their text, so that the same
+    table gives the same filters.  Spark sums the n-gram counts; an n-gram belongs to a
     language if its rate there is at least ``min_rate`` and ``min_ratio``
     times its highest rate in any language, which leaves out quotations and
     wrong labels.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
-    sizes = {row["lang"]: row["size"] for row in labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect() if row["size"]}
-    if not sizes:
-        return LanguageFilters.build({})
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, sample_bytes / size))]), F.col("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(place < share)
+    found = labelled.where("text != ''").groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min(place).alias("first")).collect()
+    if not found:
+        return LanguageFilters.build({})
+    sizes = {row["lang"]: row["size"] for row in found}
+    up_to = [F.lit(x) for row in found for x in (row["lang"], max(row["first"], sample_bytes / row["size"]))]
+    sample = labelled.where(place <= F.element_at(F.create_map(*up_to), F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", 2 << 20):
@@ -160,7 +161,8 @@ def learn_languages(
 def with_language(docs: DataFrame, filters: LanguageFilters, text: Column | str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in place of the column ``text``.
 
-    A null text and one without letters are ``und`` with score 0.  A text
+    A null text and one without letters are ``und`` with score 0.  Repeated
+    rows are told each, and an empty table stays empty.  A text
     whose n-grams no language knows gets the most common language, score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.checked_joins import are_few
 from millrace.llm.decision_lists import DecisionList, learn_decision_list
 from millrace.llm.text_stats import COUNTS, with_text_counts
 from millrace.session import checkpoint_root
@@ -67,6 +68,10 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     plain = docs.select(F.col("doc_id"), F.col("text"))
     checkpoint_root(docs.sparkSession)
+    labelled = labels.where(F.col("quality").isNotNull()).select("doc_id").distinct().checkpoint()
+    if are_few(labelled):
+        # Only labelled texts need counting to learn; with many labels, counting all is cheaper than moving them.
+        plain = plain.join(F.broadcast(labelled), "doc_id", "left_semi")
     counted = with_text_counts(plain).select("doc_id", *COUNTS)
     rules = learn_quality_rules(counted, labels)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), F.col("text").alias("_text"))

@@ -132,15 +132,14 @@ def _budget_end(running: DataFrame, finishes: list[Column], budget: float) -> fl
     return cut[0]["_step"] / steps if last is None else last
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, place: Column) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` (how often the mix takes the row) to ``docs``."""
+def with_copies(docs: DataFrame, plan: DataFrame, place: Column, *facts: str) -> DataFrame:
+    """Add ``copies`` (how often the mix takes the row) and these facts of its source to ``docs``, in place of columns so named."""
     # One row per source: with few sources no document moves to be joined.
     planned = if_few(plan.checkpoint()).select(F.struct("source", "source_size", "target", "last_places").alias("_plan"))
     taken = F.size(F.filter("_plan.last_places", lambda last: last >= F.col("_place")))
-    fresh = ("source_size", "target", "copies")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in fresh]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*facts, "copies")]
     joined = docs.select(*kept, place.alias("_place")).join(planned, F.col("source").eqNullSafe(F.col("_plan.source")))
-    return joined.select(*kept, "_plan.source_size", "_plan.target", taken.cast("long").alias("copies"))
+    return joined.select(*kept, *[f"_plan.{fact}" for fact in facts], taken.cast("long").alias("copies"))
 
 
 def mix_report(docs: DataFrame, **limits) -> DataFrame:
@@ -155,16 +154,19 @@ def mix_report(docs: DataFrame, **limits) -> DataFrame:
     sizes = docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), queue_place(F.col("doc_id"), F.col("text")).alias("place")
     ).checkpoint()
-    mixed = with_copies(sizes, plan_mix(sizes, **limits), F.col("place"))
+    mixed = with_copies(sizes, plan_mix(sizes, **limits), F.col("place"), "source_size", "target")
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
 def mix_documents(docs: DataFrame, **limits) -> DataFrame:
-    """The documents that the mix takes, with ``copies``: how often each is to be read."""
+    """The documents that the mix takes, with ``copies``: how often each is to be read.
+
+    All other columns of ``docs`` stay as they are.
+    """
     place = queue_place(F.col("doc_id"), F.col("text"))
     sizes = docs.select("source", word_count(F.col("text")).alias("size"), place.alias("place"))
     checkpoint_root(docs.sparkSession)
     plan = plan_mix(sizes.checkpoint(), **limits)
-    return with_copies(docs, plan, place).where("copies > 0").drop("source_size", "target")
+    return with_copies(docs, plan, place).where("copies > 0")

@@ -16,6 +16,8 @@ from millrace.llm.arrow_text import byte_slices, texts, with_columns
 #: Text encoded at once, and units whose counts a worker remembers.
 BATCH_BYTES = 4 << 20
 REMEMBERED_UNITS = 400_000
+#: Characters of a unit that is remembered at most; text without spaces is one long unit.
+REMEMBERED_CHARS = 64
 #: Before one space between two other characters no token of a word or byte-level vocabulary spans the cut.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
@@ -63,7 +65,11 @@ class UnitCounter:
         todo = list({stems.get(unit, unit) for unit in fresh} | {unit[-1] for unit in stems})
         known.update(zip(todo, self._encode(todo)))
         known.update({unit: known[stem] + known[unit[-1]] for unit, stem in stems.items()})
-        return [sum(map(known.__getitem__, units)) for units in split]
+        counts = [sum(map(known.__getitem__, units)) for units in split]
+        for unit in fresh.union(todo):
+            if len(unit) > REMEMBERED_CHARS:
+                del known[unit]
+        return counts
 
 
 @lru_cache(maxsize=1)
@@ -78,7 +84,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "tex
     same path on every machine.  Counts are those of one call on the whole
     text, without special tokens at its ends, truncation or padding; special
     strings inside a text count as the library's defaults have it.  A null
-    text has 0 bytes and 0 tokens.  Columns of these names are replaced.
+    text has 0 bytes and 0 tokens, repeated rows have their counts each, and an
+    empty table stays empty.  Columns of these names are replaced.
     """
     kept = [c for c in docs.columns if c not in (text_col, "n_bytes", "n_tokens")]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_col).alias("_text"))

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millrace.llm import source_mix
-from millrace.llm.language import language_report
-from millrace.llm.token_counts import with_token_counts
+from millrace.llm.language import language_report, learn_languages
+from millrace.llm.token_counts import UnitCounter, with_token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,7 +46,8 @@ def test_every_source_nears_its_target(spark, monkeypatch, stretch):
         assert r.target == pytest.approx(want[r.source]) and r.source_size == sizes[r.source]
     assert all(abs(taken[s] - want[s]) <= 60 for s in sizes)
     assert sorted(got) == sorted(source_mix.mix_report(docs.repartition(3)).collect())
-    mixed = source_mix.mix_documents(docs)
+    mixed = source_mix.mix_documents(docs.withColumns({"target": F.lit("kept"), "source_size": F.lit("too")}))
+    assert mixed.columns == [*docs.columns, "target", "source_size", "copies"] and mixed.first().target == "kept"
     assert {r.doc_id: r.copies for r in mixed.collect()} == {r.doc_id: r.copies for r in got if r.copies}
     assert source_mix.mix_report(docs.limit(0)).count() == source_mix.mix_documents(docs.limit(0)).count() == 0
 
@@ -63,6 +64,8 @@ def test_token_counts_equal_one_call_on_the_whole_text(spark, vocabulary):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in with_token_counts(docs, path).collect()}
     assert got == {i: (len((t or "").encode()), len(whole.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
     assert with_token_counts(docs.limit(0), path).count() == 0
+    counter = UnitCounter(path)
+    assert counter.count(texts[5:7] + ["x" * 3000 + "."]) and max(map(len, counter.known)) <= 64
 
 
 def test_held_out_languages(spark):
@@ -77,6 +80,8 @@ def test_held_out_languages(spark):
     assert found[1000].lang_pred == found[1001].lang_pred == "und" and found[1002].lang_pred == "bb"
     assert found[1003].lang_pred == "aa" and found[1003].score == 0 and all(0 <= r.score <= 1 for r in found.values())
     assert language_report(spark.createDataFrame([], DOCS)).count() == 0
+    learned = learn_languages(spark.createDataFrame(rows, DOCS), sample_bytes=1)
+    assert sorted(learned.languages) == ["aa", "bb"]
 
 
 def test_pipeline(spark, folder):
