@@ -53,5 +53,6 @@ def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         updated = updated.checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("node", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    # Written out for the same reason: one component may hold most nodes.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -103,16 +103,17 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
-def publish(df: DataFrame, channel: str, file_format: str = "parquet") -> None:
-    """Append delivered rows to an append-only message channel folder.
+def publish(df: DataFrame, channel: str | None, file_format: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append delivered rows to an append-only message channel, by default a folder.
 
     Payload bytes are written unchanged (as Base64 text in JSON lines);
     publishing the same rows again adds them again, as a broker would deliver
-    them twice.
+    them twice.  ``options`` go to the writer as they are and may name the
+    channel in place of ``channel``.
     """
     # Text formats would otherwise cut times to milliseconds.
     times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    df.write.mode("append").format(file_format).options(**times).save(channel)
+    df.write.mode("append").format(file_format).options(**times | (options or {})).save(channel)
 
 
 def stream_to_table(stream: DataFrame, name: str, checkpoint: str, location: str,

@@ -130,21 +130,31 @@ def delimited_scan(spark: SparkSession, path: str, n_fields: int = 19) -> DataFr
     )
 
 
-def read_channel(spark: SparkSession, channel: str, file_format: str = "parquet") -> DataFrame:
-    """All messages published to a channel folder, as a batch."""
+def read_channel(spark: SparkSession, channel: str | None, file_format: str = "parquet",
+                 options: dict[str, str] | None = None, schema: str | None = MESSAGE_SCHEMA) -> DataFrame:
+    """All messages published to a channel, as a batch; see :func:`stream_channel`."""
     accept_repeated_keys(spark)
-    return spark.read.schema(MESSAGE_SCHEMA).format(file_format).load(channel)
+    reader = spark.read.format(file_format).options(**options or {})
+    return (reader.schema(schema) if schema else reader).load(channel)
 
 
-def stream_channel(spark: SparkSession, channel: str, max_files_per_trigger: int | None = None,
-                   file_format: str = "parquet") -> DataFrame:
-    """Messages published to a channel folder, as a stream with a declared schema.
+def stream_channel(spark: SparkSession, channel: str | None, max_files_per_trigger: int | None = None,
+                   file_format: str = "parquet", options: dict[str, str] | None = None,
+                   schema: str | None = MESSAGE_SCHEMA) -> DataFrame:
+    """Messages published to a channel, as a stream with a declared schema.
+
+    ``options`` go to the reader as they are.  Formats that have columns of
+    their own and refuse a declared schema take ``schema=None``, and no
+    ``channel`` where an option names it; their columns must then be renamed
+    to ``message_id``, ``publish_time`` and ``payload``.
 
     The stream's checkpoint records which files were read, so a restarted
     query continues with files published after the last processed batch.
     """
     accept_repeated_keys(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format(file_format)
+    reader = spark.readStream.format(file_format).options(**options or {})
+    if schema:
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(channel)

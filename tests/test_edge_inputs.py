@@ -3,6 +3,7 @@
 All lines and messages are made up for these tests.
 """
 
+import datetime
 import json
 import time
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace import sinks, sources
 from millrace.functions.trips import decimal_number, wall_clock_instant
 from millrace.operators.graph import linked_components
-from millrace.operators.profile import json_paths
+from millrace.operators.profile import column_profile, json_paths
 from millrace.operators.signups import classify_messages, user_elements
 from millrace.plans.trips import InvalidTripLine, append_day_table_strict
 from millrace.session import accept_repeated_keys, run_folder
@@ -99,3 +100,18 @@ def test_strict_run_names_the_failing_line_and_writes_nothing(spark, tmp_path):
     assert spark.table("strict_days").count() == 0
     append_day_table_strict(lines.where("line_no < 7"), "strict_days", str(tmp_path / "days"))
     assert spark.table("strict_days").count() == 1
+
+
+def test_channel_options_reach_reader_and_writer(spark, tmp_path):
+    sent = spark.createDataFrame([(1, datetime.datetime(2023, 1, 1), bytearray(b"x"))], sources.MESSAGE_SCHEMA)
+    sinks.publish(sent, None, "json", {"path": str(tmp_path / "channel"), "compression": "gzip"})
+    assert list((tmp_path / "channel").glob("*.json.gz"))
+    read = lambda pattern: sources.read_channel(spark, None, "json", {"path": str(tmp_path / "channel"), "pathGlobFilter": pattern}).collect()
+    assert read("*.gz") == sent.collect() and read("*.txt") == []
+    # A source with columns of its own refuses a declared schema.
+    assert sources.stream_channel(spark, None, file_format="rate", options={"rowsPerSecond": "1"}, schema=None).columns == ["timestamp", "value"]
+
+
+def test_blank_values_of_any_script(spark):
+    rows = [("",), (" \t",), ("\u00a0\u3000",), ("x ",), (None,)]
+    assert column_profile(spark.createDataFrame(rows, "a string"), ["a"]).first().blanks == 3
