@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import byte_slices, texts, with_columns
+from millrace.llm.checked_joins import if_few
 from millrace.llm.staging import written_out
 
 PASSAGE = 400
@@ -32,6 +33,8 @@ GRAM = 32
 CHUNK = 1 << 20
 #: Different strings around one anchor that one task lines up at most.
 BUSY_ANCHOR = 20_000
+#: Copies of a piece beyond which it is looked up where it lies, not brought together with them.
+MANY_COPIES = 1_000
 #: Strings whose columns are sorted together.
 STRINGS = 4_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -159,8 +162,12 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "begin", "windows", "lead")).alias("piece")
     ))
     # A piece with an equal one elsewhere is covered whole.
-    copied = pieces.join(strings.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
-        "row_key", F.col("begin").alias("start"), (F.col("begin") + F.col("windows") + (passage - 1)).alias("end")
+    same = ["anchor", "digest"]
+    place = ("row_key", F.col("begin").alias("start"), (F.col("begin") + F.col("windows") + (passage - 1)).alias("end"))
+    # Those with very many copies don't meet them in one task.
+    frequent = if_few(strings.where(F.col("copies") > MANY_COPIES).select(*same))
+    copied = pieces.join(frequent, same, "left_semi").select(*place).union(
+        pieces.join(frequent, same, "left_anti").join(strings.where(F.col("copies") > 1).select(*same), same).select(*place)
     )
     # The others are compared with all different strings around their anchor.
     around = strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")

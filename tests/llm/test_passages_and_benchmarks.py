@@ -34,6 +34,7 @@ def invented(seed, n):
 @pytest.mark.parametrize("busy", [20_000, 1])
 def test_equal_to_counting_every_window(spark, monkeypatch, busy):
     monkeypatch.setattr(repeated_passages, "BUSY_ANCHOR", busy)
+    monkeypatch.setattr(repeated_passages, "MANY_COPIES", min(busy, 3))
     shared, short = invented(0, 200), invented(1, 200)[:380]
     rows = [(i, f"{invented(i + 10, 60)} {shared[i * 20:]} {short} {invented(i + 50, 60)}") for i in range(12)]
     rows += [(100, None), (101, ""), (102, "a" * 1500), (103, "xy" * 900), (104, rows[0][1]), (105, "b" * 400), (106, "b" * 399)]
