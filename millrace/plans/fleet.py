@@ -1,4 +1,4 @@
-"""Fleet planning jobs over the trip lines in a folder: trips under way at once, demand to come."""
+"""Fleet planning jobs over the trip lines in a folder: trips under way at once, demand to come, rides to share."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace import sources
 from millrace.operators import trips as ops
+from millrace.operators.chains import chains_of_slots, event_slots
 from millrace.session import checkpoint_root
 
 
@@ -102,3 +103,33 @@ def zone_demand_forecast(spark: SparkSession, folder: str, week: dt.datetime = d
     """Hourly pickups per taxi zone for one week, forecast from the trips before it."""
     trips = ops.valid_trips(ops.lines_only(sources.trip_lines(spark, folder)))
     return demand_forecast(trips, sources.taxi_zones(spark, folder), week)
+
+
+def wall_seconds(moment: Column) -> Column:
+    """Seconds on the wall clock since 1970 began, without any time zone."""
+    day = F.unix_date(F.to_date(moment)).cast("long")
+    return day * 86_400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment).cast("long")
+
+
+def shared_rides(trips: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per pickup zone: its trips, and how many pairs of them could have shared a ride.
+
+    Trips on one route whose pickups are at most ``minutes`` apart can share.
+    In a chain of such trips each can share with the next, so half of the
+    chain's trips, rounded down, is the largest number of pairs.  Trips with
+    the same text are one trip; those without either zone are left out.
+    """
+    route, reach = ["pickup_zone", "dropoff_zone"], minutes * 60
+    # A digest stands for the text, so that the text itself isn't shuffled.
+    distinct = trips.where((F.col("pickup_zone") != "") & (F.col("dropoff_zone") != "")).select(
+        *route, wall_seconds(F.col("pickup")).alias("at"), F.unhex(F.md5("text")).alias("trip")
+    ).distinct()
+    chains = chains_of_slots(event_slots(distinct, route, "at", reach), route, reach)
+    return chains.groupBy("pickup_zone").agg(
+        F.sum("events").alias("trips"), F.sum(F.floor(F.col("events") / 2)).alias("shared_rides")
+    )
+
+
+def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone that could have been paired with another on the same route within ten minutes."""
+    return shared_rides(ops.valid_trips(ops.lines_only(sources.trip_lines(spark, folder))))

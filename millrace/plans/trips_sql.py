@@ -221,7 +221,24 @@ SELECT hour, started, carried, CAST(greatest(carried, max(under_way)) AS BIGINT)
 FROM carried JOIN levels ON date_trunc('hour', moment) = hour GROUP BY 1, 2, 3
 """
 
+SHARED_RIDES = CLASSIFIED_LINES + """,
+once AS (
+  SELECT DISTINCT text, pickup_zone, dropoff_zone, pickup FROM trips WHERE pickup_zone <> '' AND dropoff_zone <> ''
+),
+flagged AS (
+  SELECT *, coalesce(epoch(pickup) - epoch(lag(pickup) OVER w) > 600, true) AS apart
+  FROM once WINDOW w AS (PARTITION BY pickup_zone, dropoff_zone ORDER BY pickup, text)
+),
+chained AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY pickup_zone, dropoff_zone ORDER BY pickup, text) AS chain
+  FROM flagged
+)
+SELECT pickup_zone, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_rides
+FROM (SELECT pickup_zone, count(*) AS n FROM chained GROUP BY pickup_zone, dropoff_zone, chain) GROUP BY pickup_zone
+"""
+
 REFERENCE_SQL = {
+    "shareable_trips": SHARED_RIDES,
     "trips_in_progress_hourly": TRIPS_UNDER_WAY,
     "batch_table_append": JANUARY_DAY_TOTALS,
     "text_sink": COGROUPED_DAY_TOTALS,
