@@ -89,3 +89,13 @@ def is_complete_user(element: Column) -> Column:
 def user_leaf(element: Column, path: str) -> Column:
     """A leaf as text: strings kept exactly, numbers as decimal text, null as NULL."""
     return F.variant_get(element, path, "string")
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space of any script at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
+def email_address(text: Column) -> Column:
+    """An email address as it compares with others: trimmed and in lower case."""
+    return F.lower(trimmed(text))

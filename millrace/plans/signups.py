@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
@@ -20,6 +20,7 @@ from millrace import sinks, sources
 from millrace.functions import messages as M
 from millrace.functions.timeparts import utc_date, utc_instant
 from millrace.operators import signups as S
+from millrace.operators.credentials import without_credentials
 from millrace.operators.graph import linked_components
 from millrace.operators.history import change_versions
 from millrace.operators.joins import cogroup_by_key
@@ -52,11 +53,6 @@ def _users_table_from(df: DataFrame, job: str) -> tuple[str, str]:
     return name, run
 
 
-def trimmed(text: Column) -> Column:
-    """Text without white space of any script at either end."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
-
-
 def run_stream(query) -> None:
     """Wait for a stream started with an available-now trigger to finish."""
     query.awaitTermination()
@@ -202,10 +198,35 @@ def message_replay_from_archive(spark: SparkSession, folder: str,
         sources.stream_signup_messages(spark, folder), archive,
         os.path.join(run, "archive"), os.path.join(run, "archive_checkpoint"),
     ))
+    return replay_archive(spark, archive, start)
+
+
+def replay_archive(spark: SparkSession, archive: str, start: str) -> DataFrame:
+    """A new users table from the messages of an archive table published at or after ``start`` (UTC)."""
     replayed = spark.table(archive).where(F.col("publish_time") >= utc_instant(start))
-    users = table_name("users")
-    sinks.append_creating(S.decode_users(replayed), users, M.USERS_SCHEMA, os.path.join(run, "users"))
-    return spark.table(users)
+    name, _ = _users_table_from(S.decode_users(replayed), "replay_archive")
+    return spark.table(name)
+
+
+def archive_without_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the message archive without passwords, salts and password hashes, to share and replay it.
+
+    ``cleaned`` says how many of a message's users lost a credential.  Invalid
+    messages keep their id and time only.
+    """
+    once = sources.signup_messages(spark, folder).dropDuplicates(["message_id"])
+    name = copy_without_credentials(once, os.path.join(run_folder(spark, "archive_without_credentials"), "archive"))
+    return spark.table(name).select("message_id", "publish_time", "payload", "cleaned")
+
+
+def copy_without_credentials(messages: DataFrame, location: str) -> str:
+    """Write messages without credentials to a new archive that :func:`replay_archive` reads; return its name."""
+    name = table_name("shared_archive")
+    sinks.append_creating(
+        without_credentials(messages).withColumn("publish_date", utc_date(F.col("publish_time"))),
+        name, f"{stream_jobs.ARCHIVE_SCHEMA}, cleaned BIGINT", location, partition_by=("publish_date",),
+    )
+    return name
 
 
 def users_table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +330,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     year = F.col("dob").substr(1, 4)
     segment = ["country", "gender", "birth_decade"]
     customers = users_upsert(spark, folder).where(F.col("login_username").isNotNull()).select(
-        F.lower(trimmed(F.col("country"))).alias("country"),
+        F.lower(M.trimmed(F.col("country"))).alias("country"),
         "gender",
         F.when(year.rlike(r"^[0-9]{4}\z"), F.floor(year.try_cast("int") / 10) * 10).cast("int").alias("birth_decade"),
         "login_username",
@@ -332,6 +353,17 @@ def users_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.read_latest_users(spark, name)
 
 
+def signup_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Usernames that signed up again and again in quick succession, one row per burst, from the stream."""
+    run = run_folder(spark, "signup_bursts")
+    name = table_name("signup_slots")
+    run_stream(stream_jobs.signup_slots(
+        sources.stream_signup_messages(spark, folder), name,
+        os.path.join(run, "table"), os.path.join(run, "checkpoint"),
+    ))
+    return stream_jobs.read_signup_bursts(spark, name)
+
+
 def users_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each username's attributes, one per change."""
     elements = S.user_elements(
@@ -381,8 +413,13 @@ def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster usernames that share an email address, directly or through a chain."""
     rows = S.decode_users(sources.signup_messages(spark, folder)).select("login_username", "email").unionByName(
         sources.site_users(spark, folder).select("login_username", "email")
-    ).where(F.col("login_username").isNotNull())
-    email = F.lower(trimmed(F.col("email")))
+    )
+    return identity_clusters(rows.where(F.col("login_username").isNotNull()))
+
+
+def identity_clusters(rows: DataFrame) -> DataFrame:
+    """``cluster_id`` and ``cluster_size`` of every username in rows of ``login_username`` and ``email``."""
+    email = M.email_address(F.col("email"))
     links = rows.select(F.col("login_username").alias("node"), email.alias("via")).where(
         F.col("via").isNotNull() & (F.col("via") != "")
     )

@@ -264,7 +264,45 @@ SELECT country, gender, birth_decade, count(DISTINCT login_username) AS customer
 FROM customers GROUP BY country, gender, birth_decade
 """
 
+GOLDEN_RECORDS = ALL_DELIVERED + r""",
+user_rows AS (
+  SELECT login_username, unnest([
+    {'a': 'first_name', 'v': first_name}, {'a': 'last_name', 'v': last_name}, {'a': 'gender', 'v': gender},
+    {'a': 'dob', 'v': dob}, {'a': 'country', 'v': lower(country)}, {'a': 'postcode', 'v': postcode},
+    {'a': 'email', 'v': lower(email)}]) AS pair
+  FROM (SELECT """ + USER_COLUMNS + " FROM elements UNION ALL SELECT " + USER_COLUMNS + r""" FROM site_users)
+),
+votes AS (
+  SELECT cluster_id, cluster_size, pair.a AS a, nullif(regexp_replace(pair.v, '^\s+|\s+$', '', 'g'), '') AS v, count(*) AS n
+  FROM user_rows JOIN (""" + EMAIL_CLUSTERS + """) USING (login_username) GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id, a ORDER BY v IS NULL, n DESC, v) AS place FROM votes
+)
+SELECT cluster_id, cluster_size AS accounts, CAST(sum(n) FILTER (WHERE a = 'dob') AS BIGINT) AS source_rows,
+       """ + ", ".join(f"max(v) FILTER (WHERE a = '{c}' AND place = 1) AS {c}" for c in USER_COLUMNS.split(", ")[1:]) + """
+FROM ranked GROUP BY cluster_id, cluster_size
+"""
+
+SIGNUP_BURSTS = ALL_DELIVERED + """,
+signups AS (
+  SELECT DISTINCT login_username, message_id, publish_time FROM elements WHERE login_username IS NOT NULL
+),
+flagged AS (
+  SELECT *, coalesce(publish_time - lag(publish_time) OVER w >= INTERVAL 30 MINUTE, true) AS apart
+  FROM signups WINDOW w AS (PARTITION BY login_username ORDER BY publish_time, message_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY login_username ORDER BY publish_time, message_id) AS burst
+  FROM flagged
+)
+SELECT login_username, min(publish_time) AS started, max(publish_time) AS ended, count(*) AS signups
+FROM numbered GROUP BY login_username, burst HAVING count(*) >= 2
+"""
+
 REFERENCE_SQL = {
+    "customer_golden_records": GOLDEN_RECORDS,
+    "signup_bursts": SIGNUP_BURSTS,
     "users_table_reconcile": UNEQUAL_USERS_ROWS,
     "customer_segments": CUSTOMERS_PER_SEGMENT,
     "signup_ingest_json_channel": USERS_ROWS,

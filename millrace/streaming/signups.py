@@ -21,6 +21,7 @@ from millrace import sinks
 from millrace.functions import messages as M
 from millrace.functions.timeparts import utc_date
 from millrace.operators import signups as S
+from millrace.operators.chains import chains_of_slots, event_slots
 from millrace.sinks import batches
 
 AVAILABLE_NOW: dict[str, Any] = {"availableNow": True}
@@ -35,6 +36,11 @@ LATEST_SCHEMA = M.USERS_SCHEMA + ", last_seen TIMESTAMP, signups BIGINT"
 LATEST_KEYS = ["login_username"]
 HOURLY_SCHEMA = "window_start TIMESTAMP, country STRING, users BIGINT, messages BIGINT"
 HOURLY_KEYS = ["window_start", "country"]
+SLOTS_SCHEMA = "login_username STRING, slot BIGINT, first_at BIGINT, last_at BIGINT, events BIGINT"
+SLOTS_KEYS = ["login_username", "slot"]
+# Signups less than half an hour apart are one burst; in microseconds.
+BURST_REACH = 30 * 60 * 1_000_000 - 1
+OFFERS_SCHEMA = "email STRING, login_username STRING, first_name STRING, last_name STRING, country STRING, publish_time TIMESTAMP"
 # Micro-batches between two merges of a keyed table's changes.
 MERGE_EVERY = 100
 
@@ -259,3 +265,52 @@ def hourly_country_counts(stream: DataFrame, table: str, root: str, checkpoint:
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The hourly counts kept by :func:`hourly_country_counts`."""
     return batches.read_keyed(spark, table, HOURLY_KEYS)
+
+
+def signup_slots(stream: DataFrame, table: str, root: str, checkpoint: str,
+                 trigger: dict[str, Any] = AVAILABLE_NOW, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep, per username and half hour, the first and last signup and their number.
+
+    That is all that :func:`read_signup_bursts` needs.  A message names a
+    username once at most and redeliveries are dropped by message id.  There
+    is no watermark: a signup that arrives late changes its half hour, and so
+    lengthens a burst or joins two.  Each micro-batch stores only the half
+    hours it changed.
+    """
+    batches.create_keyed_table(stream.sparkSession, table, SLOTS_SCHEMA, root)
+    unique = stream.dropDuplicates(["message_id"])
+    elements = S.user_elements(unique, keep=("message_id", "publish_time"), last_per_username=True)
+    signups = elements.where(F.col("login_username").isNotNull()).select(
+        "login_username", F.unix_micros("publish_time").alias("at")
+    )
+    slots = event_slots(signups, ["login_username"], "at", BURST_REACH)
+    return keep_current(slots, table, SLOTS_KEYS, root, checkpoint, trigger, merge_every)
+
+
+def read_signup_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """The bursts of two or more signups as of the last micro-batch of :func:`signup_slots`."""
+    slots = batches.read_keyed(spark, table, SLOTS_KEYS)
+    return chains_of_slots(slots, ["login_username"], BURST_REACH).where(F.col("events") >= 2).select(
+        "login_username",
+        F.timestamp_micros("first_at").alias("started"),
+        F.timestamp_micros("last_at").alias("ended"),
+        F.col("events").alias("signups"),
+    )
+
+
+def welcome_offers(stream: DataFrame, known: DataFrame, table: str, location: str, checkpoint: str,
+                   trigger: dict[str, Any] = AVAILABLE_NOW) -> StreamingQuery:
+    """Append one offer per email address, when it first arrives, unless ``known`` has the address.
+
+    ``known`` has a column ``email``.  Addresses differ neither by case nor by
+    white space around them.  Those seen so far live in the query's state
+    store, so redeliveries and restarts add no second offer, and a row once
+    written stays.  Only addresses new to the stream are looked up in
+    ``known``.
+    """
+    offers = S.user_elements(stream, keep=("publish_time",)).select(
+        M.email_address(F.col("email")).alias("email"), "login_username", "first_name", "last_name", "country", "publish_time"
+    )
+    first = offers.where(F.col("email") != "").dropDuplicates(["email"])
+    addresses = known.select(M.email_address(F.col("email")).alias("email")).distinct()
+    return sinks.stream_to_table(first.join(addresses, "email", "left_anti"), table, checkpoint, location, OFFERS_SCHEMA, trigger=trigger)

@@ -5,6 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
+from millrace.plans import customers
 from millrace.plans import signups as jobs
 from millrace.plans.signups_sql import REFERENCE_SQL
 from tests.compare import assert_keyed_equal, assert_multiset_equal
@@ -15,6 +16,7 @@ KEYS = {
     "new_usernames_daily": ["day"], "users_null_profile": ["column"],
     "signup_counts_hourly_stream": ["window_start", "country"], "users_history_scd2": ["login_username", "version"],
     "signup_reject_reasons_daily": ["day", "reason"],
+    "customer_golden_records": ["cluster_id"], "signup_bursts": ["login_username", "started"],
     "customer_segments": ["country", "gender", "birth_decade"],
     "payload_schema_profile": ["path", "json_type"], "user_identity_clusters": ["login_username"],
 }
@@ -42,7 +44,7 @@ def duck_rows(folder, sql):
 @pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SCENARIO))
 def test_job_matches_reference_sql(spark, folder, name):
     expected = duck_rows(folder, REFERENCE_SQL[name])
-    actual = [{c: naive(v) for c, v in r.asDict().items()} for r in getattr(jobs, name)(spark, folder).collect()]
+    actual = [{c: naive(v) for c, v in r.asDict().items()} for r in getattr(jobs if hasattr(jobs, name) else customers, name)(spark, folder).collect()]
     if name in KEYS:
         assert_keyed_equal(actual, expected, KEYS[name])
     else:
