@@ -222,9 +222,9 @@ def archive_without_credentials(spark: SparkSession, folder: str) -> DataFrame:
 def copy_without_credentials(messages: DataFrame, location: str) -> str:
     """Write messages without credentials to a new archive that :func:`replay_archive` reads; return its name."""
     name = table_name("shared_archive")
+    by_date = without_credentials(messages).withColumn("publish_date", utc_date(F.col("publish_time")))
     sinks.append_creating(
-        without_credentials(messages).withColumn("publish_date", utc_date(F.col("publish_time"))),
-        name, f"{stream_jobs.ARCHIVE_SCHEMA}, cleaned BIGINT", location, partition_by=("publish_date",),
+        by_date.hint("rebalance", "publish_date"), name, f"{stream_jobs.ARCHIVE_SCHEMA}, cleaned BIGINT", location, partition_by=("publish_date",),
     )
     return name
 
