@@ -40,6 +40,7 @@ SLOTS_SCHEMA = "login_username STRING, slot BIGINT, first_at BIGINT, last_at BIG
 SLOTS_KEYS = ["login_username", "slot"]
 # Signups less than half an hour apart are one burst; in microseconds.
 BURST_REACH = 30 * 60 * 1_000_000 - 1
+EMAIL_SHARES = 16
 OFFERS_SCHEMA = "email STRING, login_username STRING, first_name STRING, last_name STRING, country STRING, publish_time TIMESTAMP"
 # Micro-batches between two merges of a keyed table's changes.
 MERGE_EVERY = 100
@@ -305,12 +306,17 @@ def welcome_offers(stream: DataFrame, known: DataFrame, table: str, location: st
     ``known`` has a column ``email``.  Addresses differ neither by case nor by
     white space around them.  Those seen so far live in the query's state
     store, so redeliveries and restarts add no second offer, and a row once
-    written stays.  Only addresses new to the stream are looked up in
-    ``known``.
+    written stays.  An address is first made unique within each of
+    ``EMAIL_SHARES`` shares of the messages, so that one that signs up all
+    the time doesn't send all its rows to one task.  Only addresses new to the
+    stream are looked up in ``known``.
     """
-    offers = S.user_elements(stream, keep=("publish_time",)).select(
-        M.email_address(F.col("email")).alias("email"), "login_username", "first_name", "last_name", "country", "publish_time"
+    offer = ["login_username", "first_name", "last_name", "country", "publish_time"]
+    offers = S.user_elements(stream, keep=("message_id", "publish_time")).select(
+        M.email_address(F.col("email")).alias("email"), *offer,
+        F.pmod(F.xxhash64("message_id"), F.lit(EMAIL_SHARES)).alias("share"),
     )
-    first = offers.where(F.col("email") != "").dropDuplicates(["email"])
+    per_share = offers.where(F.col("email") != "").dropDuplicates(["email", "share"])
+    first = per_share.select("email", *offer).dropDuplicates(["email"])
     addresses = known.select(M.email_address(F.col("email")).alias("email")).distinct()
     return sinks.stream_to_table(first.join(addresses, "email", "left_anti"), table, checkpoint, location, OFFERS_SCHEMA, trigger=trigger)
