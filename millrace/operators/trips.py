duplicate_trip_records: parse and move only lines that repeat

Symptom: duplicate_trip_records shuffled 294 MB for 0.07 GB of trip lines, nearly all of it texts that occur once.
Evidence: The distinct count of positions grouped every line by text, file and line number, then all texts again (154 and 140 MB); parsing every line took 22 of 30 task seconds.
Fix: Count texts by a 64-bit hash first and keep only lines whose hash repeats, by a semi join before parsing; the exact count then runs on those. The hashes are broadcast up to 500,000 rows, else the join shuffles (that case is tested, but not measured at size).
Effect: at 1 GB of input CPU 519 -> 245 s, shuffle 2.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.39 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2238 -> 969 s, shuffle 17.81 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.35 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 470 -> 228 s, shuffle 2.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.39 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from millrace.functions import trips as T
 from millrace.operators.fence import computed_once
+from millrace.session import checkpoint_root
 
 HEADER, BLANK, VALID, INVALID = "header", "blank", "valid", "invalid"
 
 # Reasons an invalid data line is set aside, in the order they are tested.
 REJECT_REASONS = ("short", "bad_pickup", "bad_dropoff", "bad_distance", "bad_fare")
 
+# Hashes of repeated texts that are sent to every executor at most: 16 MB, however many lines landed.
+SENT_HASHES = 500_000
+
 DAY_TABLE_COLUMNS = ("day", "miles", "fare_amount", "total_time")
 
 TRIP_TABLE_SCHEMA = (
@@ -98,6 +102,27 @@ def lines_only(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", "line")
 
 
+def lines_landed_again(lines: DataFrame) -> DataFrame:
+    """The landed lines whose text comes more than once, a trailing carriage return aside.
+
+    Texts are counted by a 64-bit hash, so that lines are neither moved nor
+    parsed to find the few that repeat.  Two texts with the same hash both
+    stay, so callers still compare the texts themselves.
+    """
+    checkpoint_root(lines.sparkSession)
+    text_hash = F.xxhash64(T.strip_one_cr(F.col("line")))
+    repeated = (
+        lines.groupBy(text_hash.alias("_text_hash"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .select("_text_hash")
+        .checkpoint()
+    )
+    if repeated.limit(SENT_HASHES + 1).count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
+    return lines.join(repeated, text_hash == F.col("_text_hash"), "left_semi")
+
+
 def valid_trips(lines: DataFrame) -> DataFrame:
     """Typed trips from the valid data lines; repeated lines stay repeated."""
     return classify_lines(lines).where(F.col("kind") == VALID)

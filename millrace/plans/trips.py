@@ -299,7 +299,7 @@ def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_trip_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trip texts found at two or more (file, line number) positions."""
-    trips = ops.valid_trips(sources.trip_lines(spark, folder))
+    trips = ops.valid_trips(ops.lines_landed_again(sources.trip_lines(spark, folder)))
     return (
         trips.groupBy(F.col("text").alias("line"))
         .agg(

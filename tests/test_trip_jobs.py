@@ -183,6 +183,23 @@ def test_duplicate_trip_records(spark, folder, lines):
     assert_keyed_equal(jobs.duplicate_trip_records(spark, folder), expected, ["line"])
 
 
+@pytest.mark.parametrize("sent", [500_000, 0])
+def test_only_repeated_lines_are_parsed_for_duplicates(spark, tmp_path, monkeypatch, sent):
+    """Made-up lines: repeated with and without a carriage return, landed twice at one place, null and invalid."""
+    def trip(day):
+        return f"1,2023-01-{day:02d} 10:00:00,2023-01-{day:02d} 10:10:00,1,2.5,1,N,1,2,1,9.0,0,0,0,0,0,9.0,0,0"
+
+    landed = [("a", 1, "header"), ("b", 1, "header"), ("a", 2, trip(1)), ("b", 2, trip(1) + "\r"), ("b", 2, trip(1)),
+              ("a", 3, trip(2)), ("a", 3, trip(2)), ("a", 4, None), ("b", 4, None), ("a", 5, "bad"), ("b", 5, "bad"),
+              *[("a", day, trip(day)) for day in range(6, 20)]]
+    spark.createDataFrame(landed, "source_file string, line_no int, line string").write.parquet(str(tmp_path / "trip_lines.parquet"))
+    parsed, valid_trips = [], jobs.ops.valid_trips
+    monkeypatch.setattr(jobs.ops, "SENT_HASHES", sent)
+    monkeypatch.setattr(jobs.ops, "valid_trips", lambda lines: parsed.append(lines) or valid_trips(lines))
+    assert [tuple(r) for r in jobs.duplicate_trip_records(spark, str(tmp_path)).collect()] == [(trip(1), 2, 3)]
+    assert parsed[0].count() == 11
+
+
 def test_trip_zone_pair_topk(spark, folder, lines):
     out = {}
     for t in ref.january(ref.valid_trips(lines)):
