op3_benchmark_overlap: score passages where they lie

Symptom: op3_benchmark_overlap shuffled 349 MB for 0.51 GB of documents, though only 6863 matches come out.
Evidence: 334 MB were the word lists of all passages, moved to meet their pairs with items; on the 0.1 GB input a third of the passages (16628 of 49744) had no real seed and moved, too.
Fix: While there are at most 500,000 seeds, every task knows which items hold them, so passages carry their items from the start and are aligned in place. Passages without a real seed are dropped at once. With more seeds the shuffled join stays as it was (tested for equal results, not measured at size).
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 303 -> 268 s, shuffle 0.34 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 1217 -> 1037 s, shuffle 3.43 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 0.6 GB of input CPU 226 -> 200 s, shuffle 0.09 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import byte_slices, texts
-from millrace.llm.checked_joins import if_few, if_small
+from millrace.llm.checked_joins import are_few, if_few, if_small
 from millrace.llm.row_keys import ROW_KEY, row_key
 from millrace.llm.word_hashes import longer, ngram_hashes, word_hashes
 from millrace.session import checkpoint_root
@@ -116,6 +116,22 @@ def _item_seeds(items: DataFrame) -> DataFrame:
     return seeds.select("item_key", "reach", "seed.gram", "seed.begin").distinct()
 
 
+def _seed_items(seeds: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per reach: the hashes of its seeds in order, and the key of the item that holds each."""
+    reach, grams, items = (column.to_numpy() for column in seeds.select("reach", "gram", "item_key").toArrow().columns)
+    grams = grams.view(np.uint64)
+    order = np.argsort(grams)
+    return {r: (grams[own], items[own]) for r in np.unique(reach).tolist() for own in [order[reach[order] == r]]}
+
+
+def _held_by(grams: np.ndarray, seeds: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the sequences that are seeds, in order, each with the key of an item that holds it."""
+    first, last = (np.searchsorted(seeds, grams, side) for side in ("left", "right"))
+    n = last - first
+    numbers = np.repeat(np.arange(len(grams)), n)
+    return numbers, items[np.arange(len(numbers)) + np.repeat(first - np.cumsum(n) + n, n)]
+
+
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     """Best local alignment score of two word sequences, and where it ends in the passage.
 
@@ -154,9 +170,15 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
     filters = docs.sparkSession.sparkContext.broadcast((
         _filter_of(seeds.select(F.col("begin").alias("gram"))), {reach: _filter_of(seeds.where(F.col("reach") == reach)) for reach in reaches}
     ))
+    # With few seeds every task knows their items, and passages are scored where they lie.
+    few = are_few(seeds)
+    known = docs.sparkSession.sparkContext.broadcast(_seed_items(seeds) if few else {})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages: seeds less than a copy apart, with a copy's length on either side; long ones in overlapping parts."""
+        """Passages: seeds less than a copy apart, with a copy's length on either side; long ones in overlapping parts.
+
+        ``found`` has the keys of the items whose seeds they hold if these are few, else the seeds.
+        """
         for batch in byte_slices(batches, "text", 4 << 20):
             words, bounds = word_hashes(texts(batch, "text"))
             for reach, (at, grams) in _hits(words, np.repeat(bounds[1:], np.diff(bounds)), *filters.value).items():
@@ -168,22 +190,30 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, min_score: float = MIN_
                 first, last = np.concatenate([[0], new]), np.concatenate([new, [len(at)]])
                 begin = np.maximum(at[first] - reach, bounds[doc[first]])
                 end = np.minimum(at[last - 1] + LONGEST_SEED + reach, bounds[doc[first] + 1])
+                numbers, found = _held_by(grams, *known.value[reach]) if few else (np.arange(len(at)), grams.view(np.int64))
+                ranges = np.searchsorted(numbers, np.stack([first, last]))
+                # The filters let some sequences through that are no seeds.
+                held = ranges[0] < ranges[1]
+                first, begin, end, ranges = first[held], begin[held], end[held], ranges[:, held]
                 rows = pa.array(doc[first])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(rows), "row_key": batch.column("row_key").take(rows),
                     "reach": pa.array([reach] * len(first), pa.int64()), "first_word": pa.array(begin - bounds[doc[first]]),
                     "words": pa.array([words[a:b].view(np.int64) for a, b in zip(begin, end)], pa.list_(pa.int64())),
-                    "seeds": pa.array([np.unique(grams[a:b]).view(np.int64) for a, b in zip(first, last)], pa.list_(pa.int64())),
+                    "found": pa.array([np.unique(found[a:b]) for a, b in ranges.T], pa.list_(pa.int64())),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     passages = docs.mapInArrow(
-        cut, f"doc_id {kind}, row_key {ROW_KEY}, reach long, first_word long, words array<long>, seeds array<long>"
+        cut, f"doc_id {kind}, row_key {ROW_KEY}, reach long, first_word long, words array<long>, found array<long>"
     ).checkpoint()
-    place = ["row_key", "reach", "first_word"]
-    links = passages.select(*place, F.explode("seeds").alias("gram")).join(if_few(seeds.drop("begin")), ["gram", "reach"])
-    pairs = links.select(*place, "item_key").distinct()
-    pairs = pairs.join(passages.drop("seeds").dropDuplicates(place), place)
+    if few:
+        pairs = passages.withColumn("item_key", F.explode("found")).drop("found")
+    else:
+        place = ["row_key", "reach", "first_word"]
+        links = passages.select(*place, F.explode("found").alias("gram")).join(seeds.drop("begin"), ["gram", "reach"])
+        pairs = links.select(*place, "item_key").distinct()
+        pairs = pairs.join(passages.drop("found").dropDuplicates(place), place)
     pairs = pairs.join(if_small(items.drop("reach"), 8 * F.size("item_words") + 64), "item_key")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

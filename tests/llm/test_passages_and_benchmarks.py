@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from millrace.llm import benchmark_overlap, repeated_passages
+from millrace.llm import benchmark_overlap, checked_joins, repeated_passages
 from millrace.llm.benchmark_overlap import benchmark_matches, drop_benchmark_documents
 from millrace.llm.word_hashes import word_hashes
 
@@ -125,6 +125,21 @@ def test_recall_of_edited_copies_against_full_alignment(spark):
     assert found <= close and len(found) >= 0.9 * len(close) and len(close) > 250
 
 
+def test_passages_are_scored_where_they_lie(spark, monkeypatch):
+    """Few seeds go to the passages; many are joined by shuffling, with the same result."""
+    items = [(i, f"{invented(i // 2 + 8000, 12)} {invented(i + 8100, 25)}") for i in range(12)] + [(12, None), (None, invented(8200, 20))]
+    docs = [(i, f"{invented(i, 80)} {items[i % 12][1]} {invented(i + 40, 80)}") for i in range(30)]
+    docs += [docs[0], docs[0], (0, docs[1][1]), (None, docs[2][1]), (31, None), (32, ""), (33, " ".join(text for _, text in items[:12]))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_matches(table, bench)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    rows = Counter(map(tuple, found.collect()))
+    assert len(rows) >= 44 and max(rows.values()) == 1
+    monkeypatch.setattr(checked_joins, "SENT_KEYS", 0)
+    assert Counter(map(tuple, benchmark_matches(table, bench).collect())) == rows
+
+
 def test_no_seed_is_in_many_items(spark):
     rows = [(i, 64, [*range(12), *range(100 * i + 100, 100 * i + 110)]) for i in range(30)] + [(i, 64, list(range(50, 60))) for i in range(100, 120)]
     seeds = benchmark_overlap._item_seeds(spark.createDataFrame(rows, "item_key long, reach long, item_words array<long>")).collect()
