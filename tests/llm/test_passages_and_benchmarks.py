@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from millrace.llm import benchmark_overlap, checked_joins, repeated_passages
@@ -50,6 +51,19 @@ def test_texts_longer_than_a_chunk(monkeypatch):
     assert {place for place, _ in whole} == set(range(len(text) - 399))
 
 
+def test_strings_that_share_no_passage_are_not_sorted(monkeypatch):
+    """Only three of the strings around a common phrase share 400 bytes; the others agree in fewer, or lie in another group."""
+    phrase, shared = invented(30, 60)[:350], invented(31, 200)[:420]
+    strings = [f"{invented(i, 80)[:300]}{phrase}{invented(i + 100, 80)[:300]}".encode("ascii", "replace") for i in range(40, 80)]
+    strings += [f"{invented(i, 80)[:299]}{i}{shared}".encode("ascii", "replace") for i in (1, 2, 3, 4)]
+    groups, leads = np.array([0] * 43 + [1]), np.full(44, 300)
+    sorted_at_once, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **how: sorted_at_once.append(len(values)) or argsort(values, **how))
+    rows, places = repeated_passages.repeated_windows(groups, leads, strings)
+    assert max(sorted_at_once[1:]) == 3
+    assert sorted(zip(rows.tolist(), places.tolist())) == [(row, at) for row in (40, 41, 42) for at in range(300, 321)]
+
+
 def test_copies_of_a_text_are_lined_up_once(spark, monkeypatch):
     whole_anchors = repeated_passages._whole_anchors
 
